@@ -61,7 +61,9 @@ def file_distinct_rows(feed: FeedSpec, cleaned: DataFrame, files: DataFrame) ->
 def key_groups(feed: FeedSpec, distinct: DataFrame) -> DataFrame:
     """One narrow row per (file, key): n distinct rows and whether any is bad."""
     return (distinct.groupBy("load_order", "file_name", feed.key)
-            .agg(F.count(F.lit(1)).alias("n"), F.bool_or("bad").alias("has_bad_row")))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count(F.when(F.col("bad"), F.lit(1))).alias("n_bad"))
+            .withColumn("has_bad_row", F.col("n_bad") > 0))
 
 
 @dataclass
@@ -69,12 +71,14 @@ class InsertOnlyReplay:
     """Outcome of replaying insert-only files.
 
     ``distinct``: staged distinct rows per file. ``live``: (file, key) groups
-    whose key the table did not hold before the first file. ``status``: one row
+    whose key the table did not hold before the first file. ``null_groups``:
+    per file, the number of distinct rows without a key. ``status``: one row
     per file taken, with load_order and state (``A`` accepted, ``R`` rejected).
     """
     feed: FeedSpec
     distinct: DataFrame
     live: DataFrame
+    null_groups: DataFrame
     status: DataFrame
     files: DataFrame
 
@@ -117,7 +121,8 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
     key = feed.key
     distinct = file_distinct_rows(feed, cleaned, files)
     groups = key_groups(feed, distinct)
-    null_files = groups.filter(F.col(key).isNull()).select("load_order").distinct()
+    null_groups = groups.filter(F.col(key).isNull()).select("load_order", "n")
+    null_files = null_groups.select("load_order").distinct()
     live = groups.filter(F.col(key).isNotNull())
     if loaded is not None:
         live = live.join(loaded.select(F.col(key)), key, "left_anti")
@@ -139,7 +144,7 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
                        .otherwise(F.lit(ACCEPTED)).alias("state")))
     status = stage(status, f"{feed.name}_status_0")
     status = _resolve(key, status, bad, occurrences, feed.name)
-    return InsertOnlyReplay(feed, distinct, live, status, files)
+    return InsertOnlyReplay(feed, distinct, live, null_groups, status, files)
 
 
 def _resolve(key: str, status: DataFrame, bad: DataFrame, occurrences: DataFrame,
