@@ -117,3 +117,23 @@ def month_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def card_replay_status(spark: SparkSession, root: str) -> DataFrame:
     return insert_only_replay(spark, root, CARDS).status
+
+
+# DuckDB: feed rows that reached their file two or more calendar months late.
+LATE_TRANSACTIONS_SQL = """
+WITH files AS (
+  SELECT substr(path, 15) AS file_name, MIN(event_time) AS arrived
+  FROM landing_events
+  WHERE event_type = 'created' AND starts_with(path, '/data/landing/')
+  GROUP BY path),
+rows AS (
+  SELECT t.file_name, t.line_no, t.id AS trans_id, TRY_CAST(t.date AS TIMESTAMP) AS ts, f.arrived
+  FROM txn_feed t JOIN files f ON t.file_name = f.file_name)
+SELECT file_name, line_no, trans_id,
+       CAST(year(ts) AS VARCHAR) || '-' || CAST(month(ts) AS VARCHAR) AS trans_month,
+       CAST((year(arrived) * 12 + month(arrived)) - (year(ts) * 12 + month(ts)) - 1 AS INTEGER)
+         AS months_late
+FROM rows
+WHERE ts IS NOT NULL
+  AND (year(arrived) * 12 + month(arrived)) - (year(ts) * 12 + month(ts)) - 1 >= 1
+"""

@@ -18,6 +18,7 @@ from cardledger.operators.replay import (InsertOnlyReplay, SnapshotReplay, repla
 from cardledger.operators.transforms import dedupe_rows, new_rows, preview_table
 from cardledger.sources.landing import LANDING_DIR, feed_files, named_files
 from cardledger.sources.tables import read_table
+from cardledger.plans.cleaning import CLEAN_CARDS_SQL, CLEAN_TRANSACTIONS_SQL, CLEAN_USERS_SQL
 
 
 def raw_feed(spark: SparkSession, root: str, feed: FeedSpec) -> DataFrame:
@@ -48,8 +49,11 @@ def snapshot_files(spark: SparkSession, root: str, feed: FeedSpec,
 
 
 def insert_only_replay(spark: SparkSession, root: str, feed: FeedSpec,
-                       with_loaded: bool = True) -> InsertOnlyReplay:
-    loaded = loaded_keys_table(spark, root, feed) if with_loaded else None
+                       with_loaded: bool = True,
+                       loaded: DataFrame | None = None) -> InsertOnlyReplay:
+    """Replay a feed's files against the loaded-keys table (or ``loaded`` keys)."""
+    if loaded is None and with_loaded:
+        loaded = loaded_keys_table(spark, root, feed)
     return replay_insert_only(feed, cleaned_feed(spark, root, feed),
                               insert_only_files(spark, root, feed), loaded)
 
@@ -124,3 +128,50 @@ def overwrite_users_unchecked(spark: SparkSession, root: str) -> DataFrame:
     cleaned = cleaned_feed(spark, root, USERS).drop(RANGE_MASK, "line_no")
     rows = cleaned.join(F.broadcast(last.select("file_name")), "file_name")
     return dedupe_rows(rows, USERS.names, by=(), line_col=None).select(*USERS.names)
+
+
+def _without_trace(sql: str) -> str:
+    return sql.replace(",\n       file_name,\n       line_no\n", "\n")
+
+
+# DuckDB: cleaned, deduplicated transaction rows of all files whose key is not loaded.
+NEW_TRANSACTIONS_SQL = f"""
+WITH cleaned AS ({_without_trace(CLEAN_TRANSACTIONS_SQL)})
+SELECT DISTINCT * FROM cleaned
+WHERE trans_id IS NULL OR trans_id NOT IN (SELECT trans_id FROM txn_loaded)
+"""
+
+# DuckDB: cleaned, deduplicated card rows of all files whose key is not loaded.
+NEW_CARDS_SQL = f"""
+WITH cleaned AS ({_without_trace(CLEAN_CARDS_SQL)})
+SELECT DISTINCT * FROM cleaned
+WHERE card_id IS NULL OR card_id NOT IN (SELECT card_id FROM card_loaded)
+"""
+
+# DuckDB: every distinct cleaned transaction row with the number of files appending it.
+APPEND_COPIES_SQL = f"""
+WITH cleaned AS ({CLEAN_TRANSACTIONS_SQL}),
+per_file AS (
+  SELECT DISTINCT file_name, trans_id, trans_date, client_id, card_id, trans_amount,
+         payment_method, trans_type, merchant_id, merchant_city, merchant_state, zip, mcc,
+         trans_errors
+  FROM cleaned)
+SELECT trans_id, trans_date, client_id, card_id, trans_amount, payment_method, trans_type,
+       merchant_id, merchant_city, merchant_state, zip, mcc, trans_errors, COUNT(*) AS copies
+FROM per_file GROUP BY ALL
+"""
+
+# DuckDB: the distinct cleaned rows of the last users snapshot to arrive.
+OVERWRITE_USERS_SQL = f"""
+WITH cleaned AS ({CLEAN_USERS_SQL}),
+files AS (
+  SELECT regexp_extract(path, '[^/]*$') AS file_name, MIN(event_time) AS arrived
+  FROM landing_events
+  WHERE event_type = 'created' AND NOT is_directory
+    AND regexp_matches(path, '^/data/landing/users[^/]+\\.csv$')
+  GROUP BY path),
+last AS (SELECT file_name FROM files ORDER BY arrived DESC, file_name DESC LIMIT 1)
+SELECT DISTINCT client_id, gender, birth_year, birth_month, retirement_age, address, latitude,
+       longitude, per_capita_income, yearly_income, total_debt, credit_score, num_credit_cards
+FROM cleaned WHERE file_name IN (SELECT file_name FROM last)
+"""

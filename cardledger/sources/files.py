@@ -50,6 +50,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small text file (fails if it exists)."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
     def set_modification_time(self, path: str, millis: int) -> None:
         self._fs.setTimes(self._path(path), int(millis), -1)
 
