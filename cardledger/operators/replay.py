@@ -35,6 +35,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,10 +129,11 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
         live = live.join(loaded.select(F.col(key)), key, "left_anti")
     live = stage(live, f"{feed.name}_live_groups")
 
-    bad = stage(live.filter((F.col("n") > 1) | F.col("has_bad_row")).select(key, "load_order"),
-                f"{feed.name}_bad_groups")
-    occurrences = stage(live.join(bad.select(key).distinct(), key, "left_semi")
-                        .select(key, "load_order"), f"{feed.name}_bad_key_occurrences")
+    # Rule-breaking groups and the other files holding their keys: few rows, kept
+    # in memory for the fixpoint rounds (recomputable from the staged groups).
+    bad = _small(live.filter((F.col("n") > 1) | F.col("has_bad_row")).select(key, "load_order"))
+    occurrences = _small(live.join(bad.select(key).distinct(), key, "left_semi")
+                         .select(key, "load_order"))
 
     bad_files = bad.select("load_order").distinct().withColumn("_bad", F.lit(True))
     rejected = null_files.withColumn("_null", F.lit(True))
@@ -142,11 +144,15 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
                       F.when(F.col("_null"), F.lit(REJECTED))
                        .when(F.col("_bad"), F.lit(UNDECIDED))
                        .otherwise(F.lit(ACCEPTED)).alias("state")))
-    status = stage(status, f"{feed.name}_status_0")
-    status = _resolve(key, status, bad, occurrences, feed.name)
+    status = _resolve(key, _small(status), bad, occurrences, feed.name)
     return InsertOnlyReplay(feed, distinct, live, null_groups, status, files)
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate table in memory (spilling to disk) across jobs."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _resolve(key: str, status: DataFrame, bad: DataFrame, occurrences: DataFrame,
              name: str) -> DataFrame:
     """Decide undecided files until none is left.
@@ -158,6 +164,9 @@ def _resolve(key: str, status: DataFrame, bad: DataFrame, occurrences: DataFrame
     """
     rounds = 0
     while status.filter(F.col("state") == UNDECIDED).limit(1).count() > 0:
+        if rounds and rounds % 8 == 0:
+            # Cut the growing lineage of the status table now and then.
+            status = stage(status, f"{name}_status_{rounds}")
         rounds += 1
         st = broadcast_if_small(status)
         per_key = (occurrences.join(st, "load_order")
@@ -181,7 +190,7 @@ def _resolve(key: str, status: DataFrame, bad: DataFrame, occurrences: DataFrame
                            .when(F.col("bite"), F.lit(REJECTED))
                            .when(F.col("wait"), F.lit(UNDECIDED))
                            .otherwise(F.lit(ACCEPTED)).alias("state")))
-        status = stage(status, f"{name}_status_{rounds}")
+        status = _small(status)
     return status
 
 

@@ -61,21 +61,29 @@ def ignored_card_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Stored transactions pointing to a client, card or code the warehouse lacks."""
+    """Stored transactions pointing to a client, card or code the warehouse lacks.
+
+    One pass over the stored rows: each reference is checked with a left join
+    against the known keys, then the missing ones are listed.
+    """
     stored = load_transactions(spark, root).select("trans_id", "client_id", "card_id", "mcc")
-    clients = load_users(spark, root).select(F.col("client_id").cast("bigint").alias("client_id"))
+    clients = (load_users(spark, root)
+               .select(F.col("client_id").cast("bigint").alias("client_id"))
+               .distinct().withColumn("_client", F.lit(True)))
     cards = (load_cards(spark, root).select(F.col("card_id").cast("bigint").alias("card_id"))
              .unionByName(loaded_keys_table(spark, root, CARDS)
-                          .select(F.col("card_id").cast("bigint").alias("card_id"))))
-    codes = load_mcc(spark, root).select(F.col("mcc_code").alias("mcc"))
-
-    def missing(ref: DataFrame, col: str, label: str) -> DataFrame:
-        return (stored.join(ref, col, "left_anti")
-                .select("trans_id", F.lit(label).alias("missing")))
-
-    return (missing(clients, "client_id", "client")
-            .unionByName(missing(cards, "card_id", "card"))
-            .unionByName(missing(codes, "mcc", "mcc")))
+                          .select(F.col("card_id").cast("bigint").alias("card_id")))
+             .distinct().withColumn("_card", F.lit(True)))
+    codes = broadcast_if_small(load_mcc(spark, root).select(F.col("mcc_code").alias("mcc"))
+                               .withColumn("_mcc", F.lit(True)))
+    checked = (stored.join(clients, "client_id", "left")
+               .join(cards, "card_id", "left")
+               .join(codes, "mcc", "left"))
+    missing = F.array_compact(F.array(
+        F.when(F.col("_client").isNull(), F.lit("client")),
+        F.when(F.col("_card").isNull(), F.lit("card")),
+        F.when(F.col("_mcc").isNull(), F.lit("mcc"))))
+    return checked.select("trans_id", F.explode(missing).alias("missing"))
 
 
 def orphan_cards(spark: SparkSession, root: str) -> DataFrame:
