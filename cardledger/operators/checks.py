@@ -58,6 +58,19 @@ def check_not_null(feed: FeedSpec, df: DataFrame) -> DataFrame:
     return (df.withColumn("column_name", F.explode(F.array_compact(F.array(*items)))))
 
 
+def check_column_types(feed: FeedSpec, df: DataFrame) -> DataFrame:
+    """Rows whose text is over its limit or whose integer did not fit its column.
+
+    Adds column_name and rule ('too_long' or 'out_of_range') to each breaking row;
+    a row breaking several gives several rows.
+    """
+    items = [F.when(cond, _breach(col, rule))
+             for cond, col, rule in _conditions(feed, df.columns) if rule != NOT_NULL]
+    return (df.withColumn("_b", F.explode(F.array_compact(F.array(*items))))
+            .withColumn("column_name", F.col("_b.column_name"))
+            .withColumn("rule", F.col("_b.rule")).drop("_b"))
+
+
 def check_primary_key(df: DataFrame, key: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Keys held by more than one row (within each group of ``by``), with their row count."""
     return (df.filter(F.col(key).isNotNull())

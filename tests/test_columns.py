@@ -77,3 +77,21 @@ def test_session_time_zone_does_not_shift_dates(spark):
         assert got == [dt.datetime(2010, 1, 1, 0, 35)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_checks_name_columns_and_rules(spark):
+    from cardledger.feeds import TRANSACTIONS, clean
+    from cardledger.operators.checks import check_column_types, check_not_null, check_primary_key
+    # Raw rows made up for the test.
+    raw = spark.createDataFrame(
+        [(1, None, 3_000_000_000, "x" * 51, "$1.00"), (1, "2015-01-01 00:00:00", 5, "ok", "n/a")],
+        "id bigint, date string, merchant_id bigint, merchant_city string, amount string")
+    raw = raw.selectExpr("*", "1 AS client_id", "2 AS card_id", "'Chip Read' AS use_chip",
+                         "CAST(NULL AS STRING) AS merchant_state", "'501.0' AS zip", "5411 AS mcc",
+                         "CAST(NULL AS STRING) AS errors")
+    cleaned = clean(TRANSACTIONS, raw, keep=())
+    types = {(r.column_name, r.rule) for r in check_column_types(TRANSACTIONS, cleaned).collect()}
+    assert types == {("merchant_city", "too_long"), ("merchant_id", "out_of_range")}
+    nulls = {r.column_name for r in check_not_null(TRANSACTIONS, cleaned).collect()}
+    assert nulls == {"trans_date", "merchant_id", "trans_amount"}
+    assert [(r.trans_id, r["count"]) for r in check_primary_key(cleaned, "trans_id").collect()] == [(1, 2)]

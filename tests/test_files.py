@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from cardledger.feeds import CARDS, MCC, TRANSACTIONS, USERS
+from cardledger.feeds import CARDS, MCC, TRANSACTIONS
 from cardledger.plans import exports, loads, warehouse_jobs
 from cardledger.sources.csv import MissingColumnError, scan_csv
 from cardledger.sources.jdbc import JdbcConnection, loaded_keys_jdbc

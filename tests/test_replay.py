@@ -1,7 +1,5 @@
 """The set-based replay against a file-by-file replay, and hand-made chains of files."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
