@@ -9,6 +9,7 @@ from cardledger.feeds import CARDS, TRANSACTIONS, USERS, FeedSpec
 from cardledger.operators.checks import violations
 from cardledger.operators.replay import ACCEPTED
 from cardledger.operators.transforms import dedupe_rows, new_rows
+from cardledger.plans.cleaning import CLEAN_USERS_SQL
 from cardledger.plans.loads import (cleaned_feed, insert_only_replay, loaded_keys_table, raw_feed,
                                     users_replay)
 
@@ -240,3 +241,44 @@ UNION ALL SELECT file_name, line_no, 'client_id', 'out_of_range' FROM n WHERE cl
 UNION ALL SELECT n.file_name, n.line_no, 'client_id', 'duplicate_key'
           FROM n JOIN dup ON n.file_name = dup.file_name AND n.client_id = dup.client_id
 """
+
+_USERS_FILES_SQL = r"""
+  SELECT regexp_extract(path, '[^/]*$') AS file_name, MIN(event_time) AS arrived
+  FROM landing_events
+  WHERE event_type = 'created' AND NOT is_directory
+    AND regexp_matches(path, '^/data/landing/users[^/]+\.csv$')
+  GROUP BY path"""
+
+# DuckDB: per users snapshot in arrival order, its size, breaking rows and outcome.
+USER_SNAPSHOT_REPORT_SQL = f"""
+WITH v AS ({USER_VIOLATIONS_SQL}),
+files AS ({_USERS_FILES_SQL}),
+ordered AS (SELECT file_name, ROW_NUMBER() OVER (ORDER BY arrived, file_name) AS load_order FROM files),
+cleaned AS ({CLEAN_USERS_SQL}),
+sizes AS (
+  SELECT file_name, COUNT(*) AS rows_read,
+         COUNT(DISTINCT (client_id, gender, birth_year, birth_month, retirement_age, address,
+                         latitude, longitude, per_capita_income, yearly_income, total_debt,
+                         credit_score, num_credit_cards)) AS rows_distinct
+  FROM cleaned GROUP BY file_name),
+bad AS (SELECT file_name, COUNT(DISTINCT line_no) AS bad_rows FROM v GROUP BY file_name)
+SELECT o.file_name, CAST(o.load_order AS INTEGER) AS load_order,
+       COALESCE(s.rows_read, 0) AS rows_read, COALESCE(s.rows_distinct, 0) AS rows_distinct,
+       COALESCE(b.bad_rows, 0) AS bad_rows,
+       CASE WHEN COALESCE(b.bad_rows, 0) = 0 THEN 'replaced' ELSE 'rejected' END AS status
+FROM ordered o LEFT JOIN sizes s ON o.file_name = s.file_name
+LEFT JOIN bad b ON o.file_name = b.file_name
+"""
+
+# DuckDB: the distinct rows of the last users snapshot that breaks no rule.
+LOAD_USERS_SQL = f"""
+WITH v AS ({USER_VIOLATIONS_SQL}),
+files AS ({_USERS_FILES_SQL}),
+last AS (SELECT file_name FROM files WHERE file_name NOT IN (SELECT file_name FROM v)
+         ORDER BY arrived DESC, file_name DESC LIMIT 1),
+cleaned AS ({CLEAN_USERS_SQL})
+SELECT DISTINCT client_id, gender, birth_year, birth_month, retirement_age, address, latitude,
+       longitude, per_capita_income, yearly_income, total_debt, credit_score, num_credit_cards,
+       file_name
+FROM cleaned WHERE file_name IN (SELECT file_name FROM last)
+"""
