@@ -91,3 +91,14 @@ def test_build_warehouse_sizes(spark, data_dir, scratch):
     assert set(sizes) == {"mcc", "transactions", "users", "cards"}
     assert all(rows == keys for rows, keys in sizes.values())
     assert sizes["users"][0] == loads.load_users(spark, tables).count()
+
+
+def test_database_warehouse_equals_parquet_warehouse(spark, data_dir, scratch):
+    tables = str(data_dir / "sf0.001")
+    conn = JdbcConnection(f"jdbc:derby:memory:b{uuid.uuid4().hex};create=true",
+                          {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    in_db = {tuple(r) for r in warehouse_jobs.build_warehouse_jdbc(spark, tables, conn).collect()}
+    parquet = {tuple(r) for r in warehouse_jobs.build_warehouse(spark, tables, f"{scratch}/wh").collect()}
+    assert in_db == parquet
+    cards = warehouse_jobs.load_cards_jdbc(spark, tables, conn)
+    assert cards.count() == dict((r[0], r[1]) for r in in_db)["cards"]
