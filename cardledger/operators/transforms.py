@@ -65,6 +65,18 @@ def new_rows(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return matched.unionByName(batch.filter(F.col(key).isNull()))
 
 
+def stored_among(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keys of ``history`` that also occur in ``batch``.
+
+    Meant for a small batch against a large table: once a count proves the
+    batch's keys small, they are broadcast, so the table's key column is only
+    scanned, never shuffled. Beyond the bound it is a plain semi join.
+    """
+    from cardledger.session import broadcast_if_small
+    keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
+    return history.select(key).join(broadcast_if_small(keys), key, "left_semi")
+
+
 def loaded_keys(table: DataFrame, key: str) -> DataFrame:
     """Distinct keys already stored in a table."""
     return table.select(key).distinct()
