@@ -39,6 +39,11 @@ class FileSystem:
         return [str(s.getPath().toUri().getPath()) for s in self._fs.listStatus(self._path(path))
                 if s.isDirectory()]
 
+    def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern (empty when none)."""
+        found = self._fs.globStatus(self._path(pattern))
+        return [] if found is None else [str(s.getPath().toUri().getPath()) for s in found]
+
     def first_line(self, path: str) -> str:
         """The first line of a text file (its CSV header), read without the rest."""
         stream = self._fs.open(self._path(path))
