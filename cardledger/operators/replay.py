@@ -120,6 +120,7 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
     files are ignored).
     """
     key = feed.key
+    files = stage(files.select("file_name", "load_order"), f"{feed.name}_files")
     distinct = file_distinct_rows(feed, cleaned, files)
     groups = key_groups(feed, distinct)
     null_groups = groups.filter(F.col(key).isNull()).select("load_order", "n")
@@ -144,7 +145,12 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
                       F.when(F.col("_null"), F.lit(REJECTED))
                        .when(F.col("_bad"), F.lit(UNDECIDED))
                        .otherwise(F.lit(ACCEPTED)).alias("state")))
-    status = _resolve(key, _small(status), bad, occurrences, feed.name)
+    resolved = _resolve(key, _small(status), bad, occurrences, feed.name)
+    # The resolved states are written once, so later plans start from a table.
+    status = stage(resolved, f"{feed.name}_file_states")
+    null_groups = stage(null_groups, f"{feed.name}_keyless_rows")
+    for table in (bad, occurrences, resolved):
+        table.unpersist()
     return InsertOnlyReplay(feed, distinct, live, null_groups, status, files)
 
 
@@ -190,7 +196,9 @@ def _resolve(key: str, status: DataFrame, bad: DataFrame, occurrences: DataFrame
                            .when(F.col("bite"), F.lit(REJECTED))
                            .when(F.col("wait"), F.lit(UNDECIDED))
                            .otherwise(F.lit(ACCEPTED)).alias("state")))
-        status = _small(status)
+        previous, status = status, _small(status)
+        status.count()
+        previous.unpersist()
     return status
 
 
