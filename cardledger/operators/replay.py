@@ -226,6 +226,7 @@ class SnapshotReplay:
 def replay_snapshots(feed: FeedSpec, cleaned: DataFrame, files: DataFrame) -> SnapshotReplay:
     """Judge every snapshot file on its own; header-only files are valid and empty."""
     key = feed.key
+    files = stage(files.select("file_name", "load_order"), f"{feed.name}_files")
     distinct = file_distinct_rows(feed, cleaned, files)
     groups = key_groups(feed, distinct)
     bad = (groups.withColumn("_b", F.col(key).isNull() | (F.col("n") > 1) | F.col("has_bad_row"))
@@ -235,4 +236,4 @@ def replay_snapshots(feed: FeedSpec, cleaned: DataFrame, files: DataFrame) -> Sn
               .select("load_order", "file_name",
                       F.when(F.coalesce(F.col("bad"), F.lit(False)), F.lit(REJECTED))
                        .otherwise(F.lit(ACCEPTED)).alias("state")))
-    return SnapshotReplay(feed, distinct, status)
+    return SnapshotReplay(feed, distinct, stage(status, f"{feed.name}_file_states"))
