@@ -120,7 +120,7 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
     files are ignored).
     """
     key = feed.key
-    files = stage(files.select("file_name", "load_order"), f"{feed.name}_files")
+    files = _small(files.select("file_name", "load_order"))
     distinct = file_distinct_rows(feed, cleaned, files)
     groups = key_groups(feed, distinct)
     null_groups = groups.filter(F.col(key).isNull()).select("load_order", "n")
@@ -148,7 +148,6 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
     resolved = _resolve(key, _small(status), bad, occurrences, feed.name)
     # The resolved states are written once, so later plans start from a table.
     status = stage(resolved, f"{feed.name}_file_states")
-    null_groups = stage(null_groups, f"{feed.name}_keyless_rows")
     for table in (bad, occurrences, resolved):
         table.unpersist()
     return InsertOnlyReplay(feed, distinct, live, null_groups, status, files)
@@ -226,7 +225,7 @@ class SnapshotReplay:
 def replay_snapshots(feed: FeedSpec, cleaned: DataFrame, files: DataFrame) -> SnapshotReplay:
     """Judge every snapshot file on its own; header-only files are valid and empty."""
     key = feed.key
-    files = stage(files.select("file_name", "load_order"), f"{feed.name}_files")
+    files = _small(files.select("file_name", "load_order"))
     distinct = file_distinct_rows(feed, cleaned, files)
     groups = key_groups(feed, distinct)
     bad = (groups.withColumn("_b", F.col(key).isNull() | (F.col("n") > 1) | F.col("has_bad_row"))
