@@ -9,11 +9,14 @@ nothing.
 
 from __future__ import annotations
 
+import json
 import time
+import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardledger.feeds import FeedSpec
 from cardledger.sources.files import FileSystem
@@ -40,11 +43,10 @@ class ParquetWarehouse:
             self.fs.mkdirs(self.path(table))
             self.fs.write_text(f"{self.path(table)}/{SCHEMA_FILE}", feed.schema.json())
 
-    def _schema(self, table: str):
-        from pyspark.sql import types as T
+    def _schema(self, table: str) -> T.StructType | None:
         schema_file = f"{self.path(table)}/{SCHEMA_FILE}"
         if self.fs.exists(schema_file):
-            return T.StructType.fromJson(__import__("json").loads(self.fs.first_line(schema_file)))
+            return T.StructType.fromJson(json.loads(self.fs.first_line(schema_file)))
         return None
 
     def append(self, df: DataFrame, table: str) -> None:
@@ -58,7 +60,6 @@ class ParquetWarehouse:
         return self.fs.exists(self._partition_path(table, file_name))
 
     def _partition_path(self, table: str, file_name: str) -> str:
-        import urllib.parse
         return f"{self.path(table)}/file_name={urllib.parse.quote(file_name, safe='')}"
 
     def read_partition(self, table: str, file_name: str) -> DataFrame:
