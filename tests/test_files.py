@@ -102,3 +102,23 @@ def test_database_warehouse_equals_parquet_warehouse(spark, data_dir, scratch):
     assert in_db == parquet
     cards = warehouse_jobs.load_cards_jdbc(spark, tables, conn)
     assert cards.count() == dict((r[0], r[1]) for r in in_db)["cards"]
+
+
+def test_split_then_load_equals_replay_by_period(spark, data_dir, scratch):
+    from pyspark.sql import Window
+    from cardledger.feeds import clean
+    from cardledger.operators.replay import replay_insert_only
+    tables = str(data_dir / "sf0.001")
+    got = exports.split_and_load_transactions(spark, tables, f"{scratch}/split")
+    raw = spark.read.parquet(f"{tables}/txn_feed.parquet")
+    by_period = raw.withColumn("file_name", exports.transaction_period(raw))
+    periods = by_period.select("file_name").distinct()
+    parts = F.split("file_name", "-")
+    rank = F.when(F.col("file_name") == "unknown", None).otherwise(
+        F.get(parts, 0).cast("int") * 12 + F.get(parts, 1).cast("int"))
+    order = periods.select("file_name", F.row_number().over(
+        Window.orderBy(rank.asc_nulls_last(), F.col("file_name"))).alias("load_order"))
+    want = replay_insert_only(TRANSACTIONS, clean(TRANSACTIONS, by_period), order, None).stored()
+    want = want.withColumnRenamed("file_name", "period")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
