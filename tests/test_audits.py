@@ -81,3 +81,14 @@ def test_violations_agree_with_reports(spark, data_dir, scale):
     users = _pdf(reports.user_snapshot_report(spark, root))
     broken = {r.file_name for r in reports.user_violations(spark, root).collect()}
     assert set(users.loc[users.status == "rejected", "file_name"]) == broken
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_orphan_cards(spark, data_dir, scale):
+    root = str(data_dir / scale)
+    cards = _pdf(loads.load_cards(spark, root))
+    clients = set(_pdf(loads.load_users(spark, root))["client_id"].dropna().astype(int))
+    want = {(int(r.card_id), int(r.client_id)) for r in cards.itertuples()
+            if int(r.client_id) not in clients}
+    got = {(r.card_id, r.client_id) for r in audits.orphan_cards(spark, root).collect()}
+    assert got == want
