@@ -122,3 +122,14 @@ def test_split_then_load_equals_replay_by_period(spark, data_dir, scratch):
     want = want.withColumnRenamed("file_name", "period")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_spread_split_keeps_every_row(spark, data_dir, scratch):
+    tables = str(data_dir / "sf0.001")
+    raw = spark.read.parquet(f"{tables}/txn_feed.parquet")
+    with_period = raw.select(*TRANSACTIONS.raw_columns, exports.transaction_period(raw).alias("period"))
+    files = exports.export_csv_by_key(with_period, "period", f"{scratch}/spread", "transactions",
+                                      files_per_key=3)
+    back = scan_csv(spark, files, TRANSACTIONS.raw_columns)
+    assert back.count() == raw.count()
+    assert any(f.endswith("-1.csv") for f in files)
