@@ -12,6 +12,7 @@ import math
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,9 @@ MISS_CHANCE = 1e-5
 
 SHINGLES_AT_ONCE = 4096
 
+# Shingles of the documents that are compared in memory with each other.
+PACK_SHINGLES = 400_000
+
 
 def band_count(percent: int, values: int = BAND_VALUES, miss: float = MISS_CHANCE) -> int:
     """The bands it takes to miss a pair at the threshold with at most the given chance."""
@@ -133,8 +137,8 @@ def linked_documents(signed: DataFrame, df: DataFrame, id_col: str, text_col: st
     """Components among one document of each distinct shingle set: ``node``, ``component``.
 
     Documents of one bucket are first compared with the bucket's smallest document only. What that
-    links counts as one from then on, and only buckets that still hold several components are compared
-    pair by pair, across components. So a large group of near copies costs a few comparisons per
+    links counts as one from then on, and only buckets that still hold several components are searched
+    further, across components. So a large group of near copies costs a few comparisons per
     document, and no link between different components is lost.
     """
     chosen = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"))
@@ -154,15 +158,71 @@ def linked_documents(signed: DataFrame, df: DataFrame, id_col: str, text_col: st
     grouped = buckets.join(merged, buckets["id"] == merged["node"], "left").select(
         "band", "id", "size", F.coalesce("component", "id").alias("component"))
     several = grouped.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    members = stage(grouped.join(several.select("band"), "band"), "members")
-    groups = members.select("band", "component").distinct()
-    couples = groups.join(groups.withColumnRenamed("component", "later"), "band").where("component < later")
-    ones = members.withColumnsRenamed({"id": "a", "size": "a_size"})
-    others = members.select("band", F.col("component").alias("later"), F.col("id").alias("b"), F.col("size").alias("b_size"))
-    pairs = couples.join(ones, ["band", "component"]).join(others, ["band", "later"]).where(
-        alike("a_size", "b_size", percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = confirmed(pairs.distinct().join(stars, ["a", "b"], "left_anti"), sets, percent)
-    return connected_components(links.union(rest))
+    found = compared(grouped.join(several.select("band"), "band"), signed, sets, percent)
+    return connected_components(links.union(confirmed(found, sets, percent)))
+
+
+def compared(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one bucket (``band``) that belong to different components.
+
+    A bucket is cut into packs of bounded size, and each pair of packs is one group of rows. Within it
+    documents are compared in memory, so pairs that are not similar never become rows. A pair that
+    shares several buckets is compared in the first one only.
+    """
+    sizes = members.groupBy("band").agg(F.ceil(F.sum("size") / PACK_SHINGLES).cast("int").alias("packs"))
+    short = sets.select("id", short_hashes("shingles").alias("shingles"))
+    bands = signed.select("id", "bands").join(sets.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    own = F.pmod(F.xxhash64("id"), F.col("packs")).cast("int")
+    placed = members.join(sizes, "band").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
+    rows = placed.join(bands.join(short, "id"), "id").select(
+        "band", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "own", "id", "component",
+        "size", "bands", "shingles")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        band, two_packs = table["band"][0].as_py(), table["p"][0].as_py() != table["q"][0].as_py()
+        own, ids, component, size = (table[c].to_numpy() for c in ("own", "id", "component", "size"))
+        bands = np.stack(table["bands"].to_pandas().to_numpy())
+        place = int(np.flatnonzero(bands[0] == band)[0])
+        texts = [np.frombuffer(x, np.uint32) for x in table["shingles"].to_pylist()]
+        every = np.concatenate(texts)
+        order = np.argsort(every, kind="stable")
+        every, owner = every[order], np.repeat(np.arange(len(texts)), [len(x) for x in texts])[order]
+        values, counts = np.unique(component, return_counts=True)
+        largest = values[counts.argmax()]
+        # Documents of the largest component are compared by the others, so they need no turn.
+        links = []
+        for one in np.flatnonzero(component != largest):
+            others = component != component[one]
+            others &= 100 * np.minimum(size, size[one]) >= percent * np.maximum(size, size[one])
+            if two_packs:
+                others &= own != own[one]
+            others = np.flatnonzero(others)
+            others = others[~(bands[others, :place] == bands[one, :place]).any(axis=1)]
+            if not len(others):
+                continue
+            begin, end = (np.searchsorted(every, texts[one], side) for side in ("left", "right"))
+            runs = end - begin
+            hits = np.repeat(begin - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            shared = np.bincount(owner[hits], minlength=len(texts))[others]
+            near = others[100 * shared >= percent * (size[others] + size[one] - shared)]
+            for new in np.unique(component[near]):
+                links.append((ids[one], ids[near[component[near] == new][0]]))
+                component = np.where(component == new, component[one], component)
+        return pa.table({"a": pa.array([min(x) for x in links], pa.int64()),
+                         "b": pa.array([max(x) for x in links], pa.int64())})
+
+    return rows.groupBy("band", "p", "q").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def short_hashes(column: str) -> Column:
+    """The upper half of each 64-bit hash in a row of bytes: enough to find links, which are then confirmed."""
+    @F.pandas_udf("binary")
+    def halve(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: (np.frombuffer(row, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes())
+
+    return halve(column)
 
 
 def alike(one: str, other: str, percent: int) -> Column:
