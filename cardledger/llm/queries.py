@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardledger.llm import byte_bpe, line_dedup, near_text, packing, quality, secrets
+from cardledger.llm import (byte_bpe, language, licences, line_dedup, near_text, near_vectors, packing, quality,
+                            secrets, toxicity)
 from cardledger.sources.tables import read_table
 
 
@@ -14,6 +16,34 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+TOXIC_FROM = 0.3
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings that share a label and nearly a direction."""
+    return near_vectors.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every web page, judged by words learned from the documents."""
+    model = language.fit(read_table(spark, sf_dir, "documents"))
+    return language.identify(read_table(spark, sf_dir, "pages"), model)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document; a quarter of the ids is held out from learning."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(documents, read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})"))
+    return toxicity.with_scores(documents, model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that every document names or carries."""
+    return licences.scan_licences(read_table(spark, sf_dir, "documents"))
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again, as digests."""
     return byte_bpe.round_trip_digests(read_table(spark, sf_dir, "documents"),

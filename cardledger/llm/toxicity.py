@@ -224,39 +224,40 @@ def fit(documents: DataFrame, labelled: DataFrame, text_col: str = "text", id_co
     marks = np.array([row["mark"] for row in best], np.int64).view(np.uint64)
     order = np.argsort(marks)
     found = ToxicityModel(letters, marks[order], np.array([row["weight"] for row in best])[order])
-    scored = np.array([tuple(row) for row in summed_weights(texts, found, "label", "text").collect()], float)
+    scored = np.array([tuple(row) for row in summed_weights(texts, found).select("label", "_evidence").collect()], float)
     return replace(found, **dict(zip(("intercept", "slope"), fitted_line(scored[:, 1], scored[:, 0]), strict=True)))
 
 
-def summed_weights(df: DataFrame, model: ToxicityModel, id_col: str, text_col: str) -> DataFrame:
-    """``id_col`` and ``evidence``: every distinct word of a text adds the weight of its strongest mark."""
+def summed_weights(df: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``df`` with ``_evidence``: every distinct word of a text adds the weight of its strongest mark."""
     marks, weights = np.append(model.marks, np.uint64(2 ** 64 - 1)), np.append(model.weights, 0.0)
-    letters = model.letters
+    letters, place_of_text = model.letters, df.columns.index(text_col)
 
     def start():
         table = letters.tolist()
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words = restored_words(batch.column(1), table)
+            words = restored_words(batch.column(place_of_text), table)
             own = word_marks(words.vocabulary)
             place = np.searchsorted(marks, own)
             weight = np.where(marks[place] == own, weights[place], 0).max(axis=1, initial=0)
             hits = np.flatnonzero(weight[words.codes] > 0)
             pairs = np.unique(np.stack([words.owners[hits], words.codes[hits]]), axis=1)
             total = np.bincount(pairs[0], weights=weight[pairs[1]], minlength=batch.num_rows)
-            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.float64())], ["id", "evidence"])
+            return pa.RecordBatch.from_arrays([*batch.columns, pa.array(total, pa.float64())],
+                                              [*batch.schema.names, "_evidence"])
         return work
 
-    kind = df.schema[id_col].dataType.simpleString()
-    return map_texts(df.select(df[id_col].alias("id"), df[text_col].alias("text")), "text",
-                     f"id {kind}, evidence double", start).withColumnRenamed("id", id_col)
+    kinds = ", ".join(f"`{f.name}` {'binary' if f.name == text_col else f.dataType.simpleString()}" for f in df.schema)
+    return map_texts(df, text_col, f"{kinds}, _evidence double", start).withColumn(
+        text_col, F.col(text_col).cast("string"))
 
 
-def score_texts(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The probability that each whole text is toxic: ``id_col`` and ``score``, from 0 to 1.
+def with_scores(df: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """``df`` with ``score``, the probability from 0 to 1 that each whole text is toxic.
 
     A null or empty text scores as one without marks. Repeated rows score alike, and an empty table
-    gives an empty result. Other columns are ignored.
+    gives an empty result. A column that is already called ``score`` is replaced.
     """
-    odds = F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.col("evidence")))
-    return summed_weights(df, model, id_col, text_col).select(id_col, (1 / (1 + odds)).alias("score"))
+    odds = F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.col("_evidence")))
+    return summed_weights(df.drop("score"), model, text_col).withColumn("score", 1 / (1 + odds)).drop("_evidence")
