@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.feeds import RANGE_MASK, FeedSpec
-from cardledger.session import broadcast_if_small
 
 
 def derive_columns(df: DataFrame, exprs: dict) -> DataFrame:
@@ -58,23 +57,13 @@ def dedupe_rows(df: DataFrame, columns: list[str], by: tuple[str, ...] = ("file_
 def new_rows(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """Rows of ``batch`` whose key ``history`` does not hold; a NULL key is kept.
 
-    NULL keys can never match, so they bypass the join instead of all hashing
-    to one shuffle partition.
+    NULL keys can never match. A hash of the row spreads them over the shuffle
+    partitions, where real keys and the history all carry 0, so one join and one
+    scan of the batch do for both.
     """
-    hist = history.select(F.col(key).alias(key))
-    matched = batch.filter(F.col(key).isNotNull()).join(hist, key, "left_anti")
-    return matched.unionByName(batch.filter(F.col(key).isNull()))
-
-
-def stored_among(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Keys of ``history`` that also occur in ``batch``.
-
-    Meant for a small batch against a large table: once a count proves the
-    batch's keys small, they are broadcast, so the table's key column is only
-    scanned, never shuffled. Beyond the bound it is a plain semi join.
-    """
-    keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
-    return history.select(key).join(broadcast_if_small(keys), key, "left_semi")
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*batch.columns)).otherwise(F.lit(0).cast("bigint"))
+    known = history.select(F.col(key), F.lit(0).cast("bigint").alias("_spread"))
+    return batch.withColumn("_spread", spread).join(known, [key, "_spread"], "left_anti").select(*batch.columns)
 
 
 def loaded_keys(table: DataFrame, key: str) -> DataFrame:

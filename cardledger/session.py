@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger.sources.files import FileSystem
+
 # Settings a deployment should carry; ``build_session`` applies them for local runs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +65,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# Folders staged inside each open ``temporary_stages`` block.
+_open_blocks: list[list[str]] = []
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``stage`` writes inside the block when the block ends.
+
+    For jobs whose results are stored elsewhere by then.
+    """
+    folders: list[str] = []
+    _open_blocks.append(folders)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(folders)
+        for folder in folders:
+            FileSystem(spark, folder).delete(folder)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -68,9 +92,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     lineage and survives the loss of executors.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}/{name}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

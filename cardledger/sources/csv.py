@@ -38,6 +38,12 @@ def parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line))) if line else []
 
 
+def missing_columns(fs: FileSystem, path: str, columns: tuple[str, ...] | list[str]) -> list[str]:
+    """The needed columns that a file's header lacks."""
+    header = parse_header(fs.first_line(path))
+    return [c for c in columns if c not in header]
+
+
 def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] | list[str],
              file_col: str = "file_name") -> DataFrame:
     """Read CSV files with a header, returning ``columns`` as strings plus the file's base name."""
@@ -49,13 +55,15 @@ def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] | l
         if missing:
             raise MissingColumnError(f"{path} lacks columns {missing}")
         by_header.setdefault(header, []).append(path)
+    # Spark gives file names as in a URL.
+    plain_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     out = None
     for header, group in by_header.items():
         schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
         part = (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
                 .schema(schema).csv(group)
                 .select(*[F.col(f"`{c}`") for c in columns],
-                        F.col("_metadata.file_name").alias(file_col)))
+                        plain_name.alias(file_col)))
         out = part if out is None else out.unionByName(part)
     if out is None:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [*columns, file_col]])

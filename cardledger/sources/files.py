@@ -24,8 +24,10 @@ class FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._path(src), self._path(dst)))
+    def rename(self, src: str, dst: str) -> None:
+        """Move a file; Hadoop reports most failures by its result only, so that is checked."""
+        if not self._fs.rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
 
     def list_files(self, path: str, recursive: bool = False) -> list[str]:
         """Paths of the files under ``path``."""
@@ -55,6 +57,15 @@ class FileSystem:
         finally:
             stream.close()
 
+    def lines(self, path: str) -> list[str]:
+        """The lines of a small text file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return [str(line) for line in iter(reader.readLine, None)]
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file (fails if it exists)."""
         stream = self._fs.create(self._path(path), False)

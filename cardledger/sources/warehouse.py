@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import time
-import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,8 @@ from cardledger.sources.files import FileSystem
 
 COMMIT_PREFIX = "_commit-"
 SCHEMA_FILE = "_schema.json"
+# The partition column that names the load a row came with.
+BATCH_COLUMN = "load_batch"
 
 
 class ParquetWarehouse:
@@ -35,8 +36,6 @@ class ParquetWarehouse:
         return f"{self.root}/{table}"
 
     # Insert-only tables -------------------------------------------------
-    # Rows carrying a ``file_name`` column are stored in one partition folder
-    # per source file, so a file's rows can be found without a table scan.
     def create_table(self, feed: FeedSpec, table: str) -> None:
         """Create an empty typed table unless it exists."""
         if not self.fs.exists(self.path(table)):
@@ -50,20 +49,22 @@ class ParquetWarehouse:
         return None
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Drop whole-row duplicates, then append."""
-        writer = df.distinct().write.mode("append")
-        if "file_name" in df.columns:
-            writer = writer.partitionBy("file_name")
-        writer.parquet(self.path(table))
+        """Append rows; the caller has dropped whole-row duplicates."""
+        df.write.mode("append").parquet(self.path(table))
 
-    def has_partition(self, table: str, file_name: str) -> bool:
-        return self.fs.exists(self._partition_path(table, file_name))
+    def write_batch(self, df: DataFrame, table: str, batch: str) -> None:
+        """Store the rows of one load in a partition of their own, instead of what an earlier try left there."""
+        df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
 
-    def _partition_path(self, table: str, file_name: str) -> str:
-        return f"{self.path(table)}/file_name={urllib.parse.quote(file_name, safe='')}"
+    def read_batch(self, table: str, batch: str) -> DataFrame:
+        """The rows of one load."""
+        return self.spark.read.parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
 
-    def read_partition(self, table: str, file_name: str) -> DataFrame:
-        return self.spark.read.parquet(self._partition_path(table, file_name))
+    def read_without(self, table: str, batch: str, schema: T.StructType) -> DataFrame:
+        """The table's rows, except those of one load."""
+        whole = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
+        rows = self.spark.read.schema(whole).parquet(self.path(table))
+        return rows.where(~F.col(BATCH_COLUMN).eqNullSafe(batch)).select(*schema.fieldNames())
 
     def read(self, table: str, schema=None) -> DataFrame:
         """The table's rows; for a snapshot table, its newest committed version."""
@@ -99,7 +100,7 @@ class ParquetWarehouse:
         stays valid until then, so readers never see a partial or missing table.
         """
         version = f"{self.path(table)}/v-{uuid.uuid4().hex}"
-        df.distinct().write.mode("errorifexists").parquet(version)
+        df.write.mode("errorifexists").parquet(version)
         tmp = f"{self.path(table)}/_tmp-{uuid.uuid4().hex}"
         self.fs.write_text(tmp, version + "\n")
         marker = f"{self.path(table)}/{COMMIT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex}"
