@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 BOILERPLATE_RATIO = 0.003
 LEAST_PAGES = 5
 
+WHITE_SPACE = " \t\r\f\v"
+
 
 def _key(line: Column) -> Column:
     """What makes lines equal: their text without the white space around it; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(WHITE_SPACE))
     return F.when(bare != "", F.xxhash64(bare))
 
 
