@@ -47,7 +47,10 @@ class WordModel:
 
 def fit(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         most: int = TRAINING_DOCUMENTS) -> WordModel:
-    """Learn words from documents of known language; rows without text or language are left out."""
+    """Learn words from documents of known language; rows without text or language are left out.
+
+    If none is left, the only language is ``und`` (undetermined).
+    """
     chosen = df.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(id_col, lang_col).orderBy(
         F.xxhash64(id_col), id_col).limit(most).select(id_col).distinct()
     sample = df.join(F.broadcast(chosen), id_col)
@@ -55,7 +58,7 @@ def fit(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col:
         F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     counts = stage(words.groupBy("lang", "word").agg(F.count("*").alias("n")), "words")
     totals = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    languages = sorted(totals)
+    languages = sorted(totals) or ["und"]
     top = counts.groupBy("word").agg(
         F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).orderBy(
         F.desc("all"), "word").limit(MOST_WORDS).collect()
@@ -92,7 +95,7 @@ def word_evidence(df: DataFrame, model: WordModel) -> DataFrame:
 
 
 def _posterior(evidence: list[Column]) -> list[Column]:
-    top = F.greatest(*evidence)
+    top = F.array_max(F.array(*evidence))
     total = sum((F.exp(e - top) for e in evidence[1:]), F.exp(evidence[0] - top))
     return [F.exp(e - top) / total for e in evidence]
 
@@ -103,7 +106,7 @@ def identify(df: DataFrame, model: WordModel, id_col: str = "page_id", url_col:
 
     A null or empty page is judged by its address and host alone. A page without an address shares one
     host with the others that lack it. Repeated rows get the same result, other columns are ignored, and
-    an empty table gives an empty result. The model needs two languages or more.
+    an empty table gives an empty result.
     """
     languages = model.languages
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]*)", 1))

@@ -142,3 +142,6 @@ def test_page_language_from_words_markup_and_host(spark):
     found = {r.page_id: r.lang for r in language.identify(
         spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()}
     assert found == {**dict.fromkeys(range(7), "de"), 7: "en", 8: "en"}
+    untaught = language.identify(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                                 language.fit(docs.where("false")))
+    assert {(r.lang, r.probability) for r in untaught.collect()} == {("und", 1.0)}
