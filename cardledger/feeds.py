@@ -9,7 +9,7 @@ reports all derive their plans from these specs.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,10 @@ class FeedSpec:
         """All raw columns as text, in file order, as a landing CSV carries them."""
         return T.StructType([T.StructField(n, T.StringType(), True) for n in self.raw_columns])
 
+    def with_column(self, name: str) -> FeedSpec:
+        """The same feed with one text column more, such as the landing file each row came from."""
+        return replace(self, columns=(*self.columns, TargetColumn(name, "string", False)))
+
     def column(self, name: str) -> TargetColumn:
         return next(c for c in self.columns if c.name == name)
 

@@ -18,6 +18,7 @@ from cardledger.operators.replay import (InsertOnlyReplay, SnapshotReplay, repla
 from cardledger.operators.transforms import dedupe_rows, new_rows, preview_table
 from cardledger.sources.landing import LANDING_DIR, feed_files, named_files
 from cardledger.sources.tables import read_table
+from cardledger.sources.warehouse import open_warehouse
 from cardledger.plans.cleaning import CLEAN_CARDS_SQL, CLEAN_TRANSACTIONS_SQL, CLEAN_USERS_SQL
 
 
@@ -105,29 +106,36 @@ def preview_transactions(spark: SparkSession, root: str, n: int = 20) -> DataFra
     return preview_table(stored, n, order_by=TRANSACTIONS.key)
 
 
-def append_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Append every file's distinct cleaned rows with no key filter and no checks.
+def append_copies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Append every file's distinct cleaned rows to the transactions table, with no key filter and no checks.
 
-    Returns each distinct stored row with ``copies``, the number of files that
-    appended that exact row: plain appends stack copies.
+    Returns each distinct stored row with ``copies``, how often the table holds
+    that exact row: plain appends stack copies.
     """
+    table = open_warehouse(spark, warehouse)
+    table.create_table(TRANSACTIONS, TRANSACTIONS.name)
     cleaned = cleaned_feed(spark, root, TRANSACTIONS).drop(RANGE_MASK)
     per_file = dedupe_rows(cleaned, TRANSACTIONS.names, by=("file_name",), line_col=None)
-    return (per_file.groupBy(*TRANSACTIONS.names)
-            .agg(F.count(F.lit(1)).alias("copies")))
+    table.append(per_file.select(*TRANSACTIONS.names), TRANSACTIONS.name)
+    return table.read(TRANSACTIONS.name).groupBy(*TRANSACTIONS.names).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def overwrite_users_unchecked(spark: SparkSession, root: str) -> DataFrame:
-    """Overwrite the users table with every snapshot in turn, without checks.
+def overwrite_users_unchecked(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Overwrite the users table with the last snapshot, without checks, and return the table.
 
-    The table left is the last snapshot's distinct cleaned rows (none when it
-    is header-only).
+    Each snapshot would replace all of the one before, so only the last one is
+    written: its distinct cleaned rows, none when it is header-only. The table keeps
+    its columns and types.
     """
     files = snapshot_files(spark, root, USERS)
     last = files.agg(F.max("load_order").alias("load_order")).join(files, "load_order")
     cleaned = cleaned_feed(spark, root, USERS).drop(RANGE_MASK, "line_no")
     rows = cleaned.join(F.broadcast(last.select("file_name")), "file_name")
-    return dedupe_rows(rows, USERS.names, by=(), line_col=None).select(*USERS.names)
+    table = open_warehouse(spark, warehouse)
+    table.create_snapshot_table(USERS, USERS.name)
+    table.replace(dedupe_rows(rows, USERS.names, by=(), line_col=None).select(*USERS.names), USERS.name,
+                  refuse_nulls=False)
+    return table.read(USERS.name)
 
 
 def _without_trace(sql: str) -> str:

@@ -74,6 +74,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def modification_time(self, path: str) -> int:
+        return int(self._fs.getFileStatus(self._path(path)).getModificationTime())
+
     def set_modification_time(self, path: str, millis: int) -> None:
         self._fs.setTimes(self._path(path), int(millis), -1)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.feeds import FeedSpec
+from cardledger.session import checkpoint_dir
 from cardledger.sources.files import FileSystem
 
 COMMIT_PREFIX = "_commit-"
@@ -38,8 +39,7 @@ class ParquetWarehouse:
     # Insert-only tables -------------------------------------------------
     def create_table(self, feed: FeedSpec, table: str) -> None:
         """Create an empty typed table unless it exists."""
-        if not self.fs.exists(self.path(table)):
-            self.fs.mkdirs(self.path(table))
+        if not self.fs.exists(f"{self.path(table)}/{SCHEMA_FILE}"):
             self.fs.write_text(f"{self.path(table)}/{SCHEMA_FILE}", feed.schema.json())
 
     def _schema(self, table: str) -> T.StructType | None:
@@ -89,18 +89,35 @@ class ParquetWarehouse:
 
     def create_snapshot_table(self, feed: FeedSpec, table: str) -> None:
         """Create an empty typed snapshot table unless it exists."""
+        self.create_table(feed, table)
         if self._current_version(table) is None:
             self.replace(self.spark.createDataFrame([], feed.schema), table)
 
-    def replace(self, df: DataFrame, table: str) -> str:
+    def _conformed(self, df: DataFrame, table: str, refuse_nulls: bool) -> DataFrame:
+        """``df`` if it has the table's columns and types; a NULL in a NOT NULL column fails the write."""
+        schema = self._schema(table)
+        if schema is None:
+            return df
+        columns = lambda s: [(f.name, f.dataType) for f in s]
+        if columns(df.schema) != columns(schema):
+            raise ValueError(f"{table} has columns {schema.simpleString()}, not {df.schema.simpleString()}")
+        if not refuse_nulls:
+            return df
+        refuse = lambda f: F.coalesce(f.name, F.raise_error(F.lit(f"NULL in {table}.{f.name}")).cast(f.dataType))
+        return df.select(*(F.col(f.name) if f.nullable else refuse(f).alias(f.name) for f in schema))
+
+    def replace(self, df: DataFrame, table: str, refuse_nulls: bool = True) -> str:
         """Write ``df`` as a new version, then publish it with a new commit marker.
 
+        A table that was created with a schema keeps it: rows with other columns or
+        types, or with a NULL in a NOT NULL column, are an error and change nothing.
+
         The marker is written under a temporary name and renamed to a new,
         later name: a rename to a fresh name is atomic, and the previous marker
         stays valid until then, so readers never see a partial or missing table.
         """
         version = f"{self.path(table)}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(version)
+        self._conformed(df, table, refuse_nulls).write.mode("errorifexists").parquet(version)
         tmp = f"{self.path(table)}/_tmp-{uuid.uuid4().hex}"
         self.fs.write_text(tmp, version + "\n")
         marker = f"{self.path(table)}/{COMMIT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex}"
@@ -111,3 +128,8 @@ class ParquetWarehouse:
         """row_count and key_count of a table."""
         return self.read(table).agg(F.count(F.lit(1)).alias("row_count"),
                                     F.count_distinct(key).alias("key_count"))
+
+
+def open_warehouse(spark: SparkSession, root: str | None = None) -> ParquetWarehouse:
+    """The warehouse under ``root``, or a new one under the session's checkpoint folder."""
+    return ParquetWarehouse(spark, root or f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}")

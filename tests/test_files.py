@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.feeds import CARDS, MCC, TRANSACTIONS
 from cardledger.plans import exports, loads, warehouse_jobs
 from cardledger.sources.csv import MissingColumnError, scan_csv
-from cardledger.sources.jdbc import JdbcConnection, loaded_keys_jdbc
+from cardledger.sources.jdbc import JdbcConnection, loaded_keys_jdbc, scan_jdbc_table
 from cardledger.sources.warehouse import ParquetWarehouse
 
 
@@ -69,6 +69,8 @@ def test_jdbc_loads_keep_the_table(spark, data_dir):
     assert loaded_keys_jdbc(spark, conn, "transactions", "trans_id").count() == first
     table = warehouse_jobs.mcc_table_jdbc(spark, tables, conn)
     assert table.count() == table.select("mcc_code").distinct().count() > 0
+    assert table.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, scan_jdbc_table(spark, conn, "mcc").collect())) == sorted(map(tuple, table.collect()))
 
 
 def test_snapshot_replace_is_versioned(spark, scratch):
@@ -82,6 +84,11 @@ def test_snapshot_replace_is_versioned(spark, scratch):
     wh.replace(two, "mcc")
     assert sorted(r.mcc_code for r in before.collect()) == [1, 2]
     assert [r.mcc_code for r in wh.read("mcc").collect()] == [3]
+    with pytest.raises(ValueError):
+        wh.replace(one.withColumnRenamed("mcc_desc", "text"), "mcc")
+    with pytest.raises(Exception, match="NULL in mcc.mcc_code"):
+        wh.replace(spark.createDataFrame([(None, "d")], "mcc_code int, mcc_desc string"), "mcc")
+    assert [r.mcc_code for r in wh.read("mcc").collect()] == [3]
 
 
 def test_build_warehouse_sizes(spark, data_dir, scratch):
