@@ -1,8 +1,9 @@
 """Licence notices in files, found by their rarest words and the places of those words.
 
-The notices are indexed by word and position. A file is looked up by the few of its licence words
-that are rarest in the corpus. Where several of them stand apart just as in a notice, the notice
-is compared word for word at that place, and its key phrase has to be there.
+Each notice is indexed by those of its words that are rarest in the corpus, with their positions.
+Where two of them stand apart just as in the notice, the notice is compared word for word at that
+place, and its key phrase has to be there. Every notice has enough words in the index that no place
+where it matches is passed over, whatever else the file holds.
 """
 
 from __future__ import annotations
@@ -57,8 +58,7 @@ NOTICES = (
 )
 VOCABULARY = sorted({word for notice in NOTICES for word in notice.text.split()})
 
-# How many of a file's rarest licence words are looked up, and the share of a notice that has to match.
-LOOKED_UP = 8
+# The share of a notice that has to match.
 LEAST_MATCH = 0.8
 
 
@@ -99,20 +99,24 @@ def word_rarity(df: DataFrame, text_col: str = "text") -> dict[str, float]:
 
 
 class NoticeIndex:
-    """Every notice word with the notices and positions it stands at."""
+    """The rarest words of every notice with the positions they stand at.
+
+    A match may lack some words of the notice. Two words more than that are indexed, so two at least are in place.
+    """
 
     def __init__(self, rarity: dict[str, float]):
-        self.rarity = rarity
         self.words = [notice.text.split() for notice in NOTICES]
         self.postings: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, words in enumerate(self.words):
+            lacking = sum(count / len(words) >= LEAST_MATCH for count in range(len(words)))
+            rarest = sorted(set(words), key=lambda word: (-rarity[word], word))[:lacking + 2]
             for place, word in enumerate(words):
-                self.postings[word].append((number, place))
+                if word in rarest:
+                    self.postings[word].append((number, place))
 
     def match(self, text: dict[int, str]) -> dict[str, float]:
         """Labels and matched shares of the notices in a text, given as its notice words by position."""
-        rarest = sorted(set(text.values()), key=lambda word: (-self.rarity[word], word))[:LOOKED_UP]
-        votes = Counter((number, at - place) for at, word in text.items() if word in rarest
+        votes = Counter((number, at - place) for at, word in text.items() if word in self.postings
                         for number, place in self.postings[word])
         found: dict[str, float] = {}
         for (number, begin), count in votes.items():

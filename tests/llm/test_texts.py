@@ -119,6 +119,16 @@ def test_licence_phrases_and_notices(spark, texts):
     assert rows[ODD.index("cc by cc by")].n_base == 2 and rows[0].n_words == 0 and rows[0].first_word is None
 
 
+def test_every_notice_of_a_file_is_found(spark):
+    notices = [notice.text for notice in licences.NOTICES]
+    rare = " ".join(sorted({word for text in notices for word in text.split()}))
+    rows = licences.scan_licences(frame(spark, [" x ".join(notices), f"{notices[0]} x {notices[4]}", *(
+        f"{rare} x {text}" for text in notices), *["rights to this software"] * 9])).orderBy("doc_id").collect()
+    assert rows[0].labels == ",".join(sorted(notice.label for notice in licences.NOTICES))
+    assert rows[1].labels == "gpl,mit"
+    assert all(notice.label in row.labels.split(",") for notice, row in zip(licences.NOTICES, rows[2:]))
+
+
 def test_disguised_insults_are_restored_and_scored(spark):
     clean = [f"the quick reader saw idle rivers and idiom number {i} today with friends" for i in range(60)]
     toxic = [f"the quick reader saw idle rivers and {('idiot', 'moron')[i % 2]} number {i} today with friends"
