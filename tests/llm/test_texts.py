@@ -110,6 +110,18 @@ def test_boilerplate_lines_stay_on_one_page(spark):
                      9: ("menu\nx", 0), 10: (None, 0), 11: ("", 0)}
 
 
+def test_lines_of_small_hosts_and_passages_of_many_are_dropped(spark):
+    passage = " ".join(f"word{i}" for i in range(51))
+    rows = [(i, f"menu {i // 2}\n{passage}\nown line {i}", f"host {i // 2}") for i in range(12)]
+    rows += [(i, f"{passage} again\nshared by hosts", f"host {i}") for i in range(12, 15)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_boilerplate(df).collect()}
+    assert found[0] == (rows[0][1], 0)
+    assert all(found[i] == (f"menu {i // 2}\nown line {i}", 1) for i in range(2, 12, 2))
+    assert all(found[i] == (f"own line {i}", 2) for i in range(1, 12, 2))
+    assert all(found[i] == (rows[i][1], 0) for i in range(12, 15))
+
+
 def test_licence_phrases_and_notices(spark, texts):
     notice = licences.NOTICES[2].text.replace("following", "next")
     rows = {r.doc_id: r for r in licences.scan_licences(frame(spark, [*texts, f"x {notice} y", "MIT-License; CC\nBY"])).collect()}
