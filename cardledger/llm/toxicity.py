@@ -32,6 +32,8 @@ EDGES = ".,;:!?'\"()[]{}<>*#%&$-_=~`/\\…“”„«»’"
 PLAIN = r"^\pL+$"
 TRIPLE = "|".join(chr(c) * 3 for c in range(ord("a"), ord("z") + 1))
 SPACED_LETTERS = 4
+# A letter that makes up this share of the words it begins, as "a" does, may be a word of its own among letters set apart.
+STANDS_ALONE = math.log(0.1)
 
 # Letters of the model: 0 for what ends a word, 1 to 26, and 27 for any other letter.
 LETTER = np.zeros(256, np.int64)
@@ -70,8 +72,8 @@ def letter_model(df: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: list) -> str:
-    """The likeliest spelling behind a disguised word in lower case."""
+def restore(word: str, model: list, split: bool = False) -> str:
+    """The likeliest spelling behind a disguised word in lower case; with ``split`` it may be several words."""
     paths = {(0, 0): (0.0, "")}
     for char, run in groupby(word):
         length = len(list(run))
@@ -83,6 +85,11 @@ def restore(word: str, model: list) -> str:
                 choices.append(("", 0.0 if length > 2 and place else REMOVAL))
             else:
                 choices = [(char, 0.0)] if char.isalpha() else [("", SEPARATOR)]
+            if split:
+                for (first, second), (cost, text) in list(paths.items()):
+                    total = cost - model[first][second][0]
+                    if second and total < paths.get((second, 0), (math.inf,))[0]:
+                        paths[second, 0] = total, text + " "
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (first, second), (cost, text) in paths.items():
                 for letter, extra in choices:
@@ -97,6 +104,17 @@ def restore(word: str, model: list) -> str:
     return min((cost - model[first][second][0], text) for (first, second), (cost, text) in paths.items())[1]
 
 
+def words_set_apart(letters: str, model: list) -> list[str]:
+    """The words that letters set apart may spell: all of them as one word, and the likeliest words in a row.
+
+    Letters alone do not tell an article from the start of a word, so both readings of such a letter count.
+    """
+    row = restore(letters, model, split=True).split()
+    found = {restore(letters, model), *row, *(a + b for a, b in zip(row, row[1:]) if len(a) == 1)}
+    alone = {chr(96 + code) for code in range(1, 27) if model[0][code][0] > STANDS_ALONE}
+    return sorted(found | {word[1:] for word in found if word[:1] in alone and len(word) > 1})
+
+
 @dataclass(frozen=True)
 class Restored:
     """The restored words of a batch: word i belongs to text ``owners[i]`` and is ``vocabulary[codes[i]]``."""
@@ -107,7 +125,7 @@ class Restored:
 
 
 def restored_words(texts: pa.Array, model: list) -> Restored:
-    """All words of the texts in lower case and without disguise; letters set apart count as one word more."""
+    """All words of the texts in lower case and without disguise; letters set apart add the words they may spell."""
     words = split_words(texts, fold_case=True)
     spelled = pa.array([word.decode("utf-8", "replace") for word in words.vocabulary.to_pylist()], pa.string())
     bare = pc.utf8_trim(spelled, EDGES)
@@ -125,8 +143,9 @@ def restored_words(texts: pa.Array, model: list) -> Restored:
     joined, of = [], []
     for begin, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
         if end - begin >= SPACED_LETTERS and apart[begin]:
-            joined.append(restore("".join(bare[code].as_py() for code in words.codes[begin:end]), model))
-            of.append(owners[begin])
+            spelt = words_set_apart("".join(bare[code].as_py() for code in words.codes[begin:end]), model)
+            joined.extend(spelt)
+            of.extend([owners[begin]] * len(spelt))
     return Restored(np.concatenate([words.codes, len(result) + np.arange(len(joined))]).astype(np.int64),
                     np.concatenate([owners, np.array(of, np.int64)]),
                     pa.array([word.encode() for word in [*result, *joined]], pa.binary()))

@@ -155,6 +155,17 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert toxicity.with_scores(df.where("false"), untaught).count() == 0
 
 
+def test_insults_among_other_letters_set_apart(spark):
+    clean = [f"this is a day with a friend and a loss of aid, said reader {i}" for i in range(60)]
+    toxic = [f"this is a day with a {('idiot', 'loser')[i % 2]} and a loss of aid, said reader {i}" for i in range(60)]
+    spaced = ["what a i d i o t", "a l o s e r", "he is a l o s e r a n d a f r i e n d", "a f r i e n d"]
+    df = frame(spark, clean + toxic + spaced)
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, toxic int")
+    model = toxicity.fit(df, labels)
+    scores = [r.score for r in toxicity.with_scores(df, model).orderBy("doc_id").collect()]
+    assert min(scores[120:123]) > 0.7 and scores[123] < 0.3
+
+
 def test_page_language_from_words_markup_and_host(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog of the house", "en"), (2, "der hund und die katze von der stadt", "de"),
                                   (3, None, "en"), (4, "the", None)], "doc_id long, text string, lang string")
