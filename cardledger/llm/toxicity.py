@@ -31,7 +31,7 @@ SUBSTITUTION, REMOVAL, SEPARATOR = 1.0, 15.0, 0.5
 EDGES = ".,;:!?'\"()[]{}<>*#%&$-_=~`/\\…“”„«»’"
 PLAIN = r"^\pL+$"
 TRIPLE = "|".join(chr(c) * 3 for c in range(ord("a"), ord("z") + 1))
-SPACED_LETTERS = 4
+SPACED_LETTERS = 3
 # A letter that makes up this share of the words it begins, as "a" does, may be a word of its own among letters set apart.
 STANDS_ALONE = math.log(0.1)
 
@@ -48,6 +48,7 @@ LEAST_EVIDENCE = 30.0
 # A mark has to be so much likelier in toxic texts (logarithm of the ratio).
 LEAST_WEIGHT = 3.0
 MOST_MARKS = 5_000
+# Lengths of stems in bytes; the last one stands for whole words, also for those too short for a stem.
 STEMS = (4, 5, 6, 24)
 
 
@@ -152,7 +153,7 @@ def restored_words(texts: pa.Array, model: list) -> Restored:
 
 
 def word_marks(vocabulary: pa.Array) -> np.ndarray:
-    """For each word the hashes of its stems and of the word itself; 0 where it is too short for a stem."""
+    """For each word the hashes of its stems and of the word itself; 0 for a stem that it is too short for."""
     data, bounds = raw_bytes(vocabulary)
     data = np.append(data, np.zeros(STEMS[-1], np.uint8))
     lengths = np.diff(bounds)
@@ -163,9 +164,7 @@ def word_marks(vocabulary: pa.Array) -> np.ndarray:
         total = np.full(len(lengths), size, np.uint64)
         for piece in part.T:
             total = mixed(total * np.uint64(31) + piece)
-        marks[:, column] = np.where(lengths >= min(size, STEMS[0]), total, 0)
-        if column < len(STEMS) - 1:
-            marks[lengths < size, column] = 0
+        marks[:, column] = np.where(lengths >= (size if size < STEMS[-1] else 1), total, 0)
     return marks
 
 

@@ -166,6 +166,14 @@ def test_insults_among_other_letters_set_apart(spark):
     assert min(scores[120:123]) > 0.7 and scores[123] < 0.3
 
 
+def test_short_insults_are_learned_and_scored(spark):
+    texts = [f"the reader saw a {('zog', 'day')[i % 2]} number {i} today" for i in range(120)]
+    df = frame(spark, [*texts, "you zog", "you z0g!", "you z o g", "you day"])
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(120)], "doc_id long, toxic int")
+    scores = [r.score for r in toxicity.with_scores(df, toxicity.fit(df, labels)).orderBy("doc_id").collect()]
+    assert min(scores[120:123]) > 0.7 and scores[123] < 0.3
+
+
 def test_page_language_from_words_markup_and_host(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog of the house", "en"), (2, "der hund und die katze von der stadt", "de"),
                                   (3, None, "en"), (4, "the", None)], "doc_id long, text string, lang string")
