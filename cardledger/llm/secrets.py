@@ -117,12 +117,15 @@ def redact_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    owner_col: str = "source", mask: str = "[SECRET]") -> DataFrame:
     """The same rows and columns with every live secret replaced by ``mask``; published examples stay.
 
-    Rows are matched by id, so rows that share one are masked alike; a row without an id keeps its text.
+    Rows are matched by id and a hash of the text, so each text is masked at its own places, also where ids
+    repeat or are null.
     """
     live = F.filter("spans", lambda s: s["live"])
-    found = scan_secrets(df, id_col, text_col, repo_col, owner_col).select(
-        F.col(id_col).alias("_id"), live.alias("_live")).where(F.size("_live") > 0).dropDuplicates(["_id"])
     text = F.col(text_col)
+    keyed = df.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")))
+    found = scan_secrets(keyed, "_key", text_col, repo_col, owner_col).select(
+        F.col("_key.id").alias("_id"), F.col("_key.hash").alias("_hash"), live.alias("_live")).where(
+        F.size("_live") > 0).dropDuplicates(["_id", "_hash"])
     # Overlapping spans: what an earlier one covers is not written again.
     start = F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("upto"))
     masked = F.aggregate("_live", start, lambda so_far, s: F.when(
@@ -132,5 +135,6 @@ def redact_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             s["end"].alias("upto"))).otherwise(F.struct(
                 so_far["done"].alias("done"), F.greatest(so_far["upto"], s["end"]).alias("upto"))),
         lambda last: F.concat(last["done"], F.substring(text, last["upto"].cast("int") + 1, F.length(text))))
-    return df.join(found, df[id_col] == found["_id"], "left").withColumn(
+    same = df[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(df[text_col]) == found["_hash"])
+    return df.join(found, same, "left").withColumn(
         text_col, F.when(F.col("_live").isNull(), text).otherwise(masked)).select(*df.columns)

@@ -110,6 +110,14 @@ def test_boilerplate_lines_stay_on_one_page(spark):
                      9: ("menu\nx", 0), 10: (None, 0), 11: ("", 0)}
 
 
+def test_texts_that_share_an_id_are_masked_apart(spark):
+    rows = [(1, "password: example12345 a", "s0"), (1, "here is token=Zq81xLmP02vT", "s0"), (1, "none", "s1"),
+            (None, "x secret: Kw72nBvC55qa", "s1"), (None, None, "s1")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = [r.text for r in secrets.redact_secrets(df).collect()]
+    assert sorted(masked, key=str) == sorted(["[SECRET] a", "here is [SECRET]", "none", "x [SECRET]", None], key=str)
+
+
 def test_lines_of_small_hosts_and_passages_of_many_are_dropped(spark):
     passage = " ".join(f"word{i}" for i in range(51))
     rows = [(i, f"menu {i // 2}\n{passage}\nown line {i}", f"host {i // 2}") for i in range(12)]
