@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import (byte_bpe, language, licences, line_dedup, near_text, near_vectors, packing, quality,
-                            secrets, toxicity)
+from cardledger.llm import (byte_bpe, language, lexical_search, licences, line_dedup, near_text, near_vectors, packing,
+                            quality, secrets, toxicity, warc)
+from cardledger.session import checkpoint_dir
 from cardledger.sources.tables import read_table
 
 
@@ -75,3 +77,20 @@ def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document goes in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents closest in words to each benchmark item, where a leaked item would show."""
+    return lexical_search.ranked_documents(read_table(spark, sf_dir, "benchmark"), read_table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All web pages written to archives and read back, each payload stored once."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    warc.write_archive(read_table(spark, sf_dir, "pages"), folder)
+    page = lambda name: F.regexp_extract(name, "([0-9-]+)>$", 1).try_cast("bigint")
+    return warc.read_archive(spark, folder).select(
+        page("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), warc.header("http_head", "Content-Length").cast("int")).cast("bigint").alias("payload_bytes"),
+        F.coalesce(warc.base32_sha1(F.col("payload")), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
