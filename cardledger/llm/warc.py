@@ -86,7 +86,7 @@ def archive_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return stage(spark.read.option("lineSep", MAGIC).text(folder).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("piece"), "value", (F.octet_length("value") + len(MAGIC)).alias("length"),
-        (F.octet_length(head) + len(MAGIC) + 2 * len(BLANK_LINE) + size).alias("whole")), "archive_pieces")
+        (F.octet_length(head) + len(MAGIC) + 2 * len(BLANK_LINE) + size).alias("whole")), "archive_pieces", "zstd")
 
 
 def candidates(pieces: DataFrame) -> DataFrame:
