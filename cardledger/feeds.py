@@ -57,6 +57,8 @@ class FeedSpec:
     mode: str  # "insert" (insert-only increments) or "snapshot" (full replacement)
     cleaners: dict[str, Callable[[], Column]] = field(repr=False)
     range_checks: tuple[RangeCheck, ...] = ()
+    # Whether spaces at the end of a text count towards its limit. A varchar column drops those beyond it.
+    end_spaces_count: bool = True
 
     @property
     def names(self) -> list[str]:
@@ -201,6 +203,7 @@ TRANSACTIONS = FeedSpec(
         RangeCheck("merchant_id", _overflow("merchant_id", C.to_int)),
         RangeCheck("mcc", _overflow("mcc", C.to_int)),
     ),
+    end_spaces_count=False,
 )
 
 CARDS = FeedSpec(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 MONTH_YEAR_PATTERN = r"^[0-9]{2}/[0-9]{4}$"
 SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+$"
 DIGITS_PATTERN = r"^[0-9]+$"
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?$"
 
 
 def _text(x: Column | str) -> Column:
@@ -73,14 +74,18 @@ def zip_to_int(x: Column | str) -> Column:
 
 
 def text_to_timestamp(x: Column | str) -> Column:
-    """Date-time text as a timestamp without time zone, NULL when invalid."""
-    return _text(x).try_cast("timestamp_ntz")
+    """ISO date and time as a timestamp without time zone; NULL when invalid, incomplete or with a zone."""
+    return F.when(_text(x).rlike(DATE_TIME_PATTERN), _text(x).try_cast("timestamp_ntz"))
 
 
 def month_key(x: Column | str) -> Column:
     """Year and unpadded month of a date-time text, such as ``2010-1``; NULL when invalid."""
-    ts = text_to_timestamp(x)
-    return F.concat(F.year(ts).cast("string"), F.lit("-"), F.month(ts).cast("string"))
+    return period_of(text_to_timestamp(x))
+
+
+def period_of(time: Column | str) -> Column:
+    """Year and unpadded month of a timestamp, such as ``2010-1``."""
+    return F.concat(F.year(time).cast("string"), F.lit("-"), F.month(time).cast("string"))
 
 
 def year_key(x: Column | str) -> Column:

@@ -7,7 +7,7 @@ rows that share a key. The checks report keys and column names, never values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.feeds import RANGE_MASK, FeedSpec
@@ -28,7 +28,8 @@ def _conditions(feed: FeedSpec, df_columns: list[str]) -> list[tuple[Column, str
         if c.required:
             conds.append((F.col(c.name).isNull(), c.name, NOT_NULL))
         if c.max_length is not None:
-            conds.append((F.length(F.col(c.name)) > c.max_length, c.name, TOO_LONG))
+            text = F.col(c.name) if feed.end_spaces_count else F.rtrim(c.name)
+            conds.append((F.length(text) > c.max_length, c.name, TOO_LONG))
     if RANGE_MASK in df_columns:
         for bit, check in enumerate(feed.range_checks):
             hit = F.col(RANGE_MASK).bitwiseAND(F.lit(1 << bit)) != 0
@@ -42,6 +43,12 @@ def row_breaches(feed: FeedSpec, df: DataFrame) -> Column:
     return F.array_compact(F.array(*items))
 
 
+def all_breaches(feed: FeedSpec, df: DataFrame, sharing: Column) -> Column:
+    """Array of (column_name, rule) for every rule a row breaks; ``sharing`` rows of its file have its key."""
+    shared = F.when(F.col(feed.key).isNotNull() & (sharing > 1), _breach(feed.key, DUPLICATE_KEY))
+    return F.concat(row_breaches(feed, df), F.array_compact(F.array(shared)))
+
+
 def row_is_bad(feed: FeedSpec, df: DataFrame) -> Column:
     """True when the row breaks at least one row-level rule."""
     conds = [cond for cond, _, _ in _conditions(feed, df.columns)]
@@ -51,33 +58,6 @@ def row_is_bad(feed: FeedSpec, df: DataFrame) -> Column:
     return out
 
 
-def check_not_null(feed: FeedSpec, df: DataFrame) -> DataFrame:
-    """Rows with a NULL in a required column: the row's other columns plus column_name."""
-    required = [c.name for c in feed.columns if c.required]
-    items = [F.when(F.col(c).isNull(), F.lit(c)) for c in required]
-    return (df.withColumn("column_name", F.explode(F.array_compact(F.array(*items)))))
-
-
-def check_column_types(feed: FeedSpec, df: DataFrame) -> DataFrame:
-    """Rows whose text is over its limit or whose integer did not fit its column.
-
-    Adds column_name and rule ('too_long' or 'out_of_range') to each breaking row;
-    a row breaking several gives several rows.
-    """
-    items = [F.when(cond, _breach(col, rule))
-             for cond, col, rule in _conditions(feed, df.columns) if rule != NOT_NULL]
-    return (df.withColumn("_b", F.explode(F.array_compact(F.array(*items))))
-            .withColumn("column_name", F.col("_b.column_name"))
-            .withColumn("rule", F.col("_b.rule")).drop("_b"))
-
-
-def check_primary_key(df: DataFrame, key: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """Keys held by more than one row (within each group of ``by``), with their row count."""
-    return (df.filter(F.col(key).isNotNull())
-            .groupBy(*by, key).count()
-            .filter(F.col("count") > 1))
-
-
 def violations(feed: FeedSpec, rows: DataFrame, by: tuple[str, ...] = ("file_name",),
                line_col: str = "line_no") -> DataFrame:
     """Every (row, column, rule) breach among ``rows``, grouped per ``by``.
@@ -86,14 +66,9 @@ def violations(feed: FeedSpec, rows: DataFrame, by: tuple[str, ...] = ("file_nam
     A key shared by two or more rows of the same group is a ``duplicate_key``
     breach of each of those rows.
     """
-    key = feed.key
-    dups = (check_primary_key(rows, key, by)
-            .select(*by, key, F.lit(True).alias("_dup")))
-    flagged = rows.join(dups, [*by, key], "left")
-    breaches = F.array_union(
-        row_breaches(feed, rows),
-        F.when(F.col("_dup"), F.array(_breach(key, DUPLICATE_KEY)))
-         .otherwise(F.array().cast("array<struct<column_name:string,rule:string>>")))
-    return (flagged
-            .select(*by, line_col, F.explode(breaches).alias("b"))
+    # Rows without a key are never duplicates of one another; their lines spread them over the tasks.
+    alone = F.when(F.col(feed.key).isNull(), F.col(line_col))
+    sharing = F.count(F.lit(1)).over(Window.partitionBy(*by, feed.key, alone))
+    return (rows.withColumn("_sharing", sharing)
+            .select(*by, line_col, F.explode(all_breaches(feed, rows, F.col("_sharing"))).alias("b"))
             .select(*by, line_col, "b.column_name", "b.rule"))

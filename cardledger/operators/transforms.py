@@ -10,33 +10,6 @@ from pyspark.sql import functions as F
 from cardledger.feeds import RANGE_MASK, FeedSpec
 
 
-def derive_columns(df: DataFrame, exprs: dict) -> DataFrame:
-    """Add or replace computed columns."""
-    return df.withColumns(exprs)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    return df.drop(*cols)
-
-
-def conform(df: DataFrame, feed: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Select the feed's target columns in table order, with their types.
-
-    Extra columns vanish; a missing one is an analysis error.
-    """
-    cols = [F.col(c.name).cast(c.dtype).alias(c.name) for c in feed.columns]
-    return df.select(*cols, *extra)
-
-
-def filter_period(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Rows of one period."""
-    return df.filter(F.col(key) == value)
-
-
 def dedupe_rows(df: DataFrame, columns: list[str], by: tuple[str, ...] = ("file_name",),
                 line_col: str | None = "line_no") -> DataFrame:
     """Whole-row duplicates removed within each group of ``by``.
@@ -66,29 +39,11 @@ def new_rows(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return batch.withColumn("_spread", spread).join(known, [key, "_spread"], "left_anti").select(*batch.columns)
 
 
-def loaded_keys(table: DataFrame, key: str) -> DataFrame:
-    """Distinct keys already stored in a table."""
-    return table.select(key).distinct()
-
-
-def distinct_periods(df: DataFrame, key: str) -> DataFrame:
-    """Distinct period values, NULL included."""
-    return df.select(key).distinct()
-
-
 def period_counts(df: DataFrame, key: str, count_col: str = "row_count") -> DataFrame:
     """Rows per period value."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def load_counts(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """How many keys a load read from the warehouse and how many rows it writes,
-    as (metric, value) rows."""
-    h = history.agg(F.count(F.lit(1)).alias("value")).select(F.lit("keys_read").alias("metric"), "value")
-    b = batch.agg(F.count(F.lit(1)).alias("value")).select(F.lit("rows_to_write").alias("metric"), "value")
-    return h.unionByName(b)
-
-
 def preview_table(df: DataFrame, n: int = 20, order_by: str | None = None) -> DataFrame:
     """The first ``n`` rows, by ``order_by`` when given (a top-n, not a full sort)."""
     if order_by:

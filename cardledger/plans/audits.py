@@ -123,10 +123,6 @@ def month_load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows")))
 
 
-def card_replay_status(spark: SparkSession, root: str) -> DataFrame:
-    return insert_only_replay(spark, root, CARDS).status
-
-
 # DuckDB: feed rows that reached their file two or more calendar months late.
 LATE_TRANSACTIONS_SQL = """
 WITH files AS (

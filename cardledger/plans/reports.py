@@ -137,11 +137,11 @@ UNION ALL SELECT file_name, line_no, 'payment_method', 'not_null' FROM n WHERE p
 UNION ALL SELECT file_name, line_no, 'trans_type', 'not_null' FROM n WHERE trans_type IS NULL
 UNION ALL SELECT file_name, line_no, 'merchant_id', 'not_null' FROM n WHERE merchant_id IS NULL
 UNION ALL SELECT file_name, line_no, 'mcc', 'not_null' FROM n WHERE mcc IS NULL
-UNION ALL SELECT file_name, line_no, 'payment_method', 'too_long' FROM n WHERE length(payment_method) > 500
-UNION ALL SELECT file_name, line_no, 'trans_type', 'too_long' FROM n WHERE length(trans_type) > 100
-UNION ALL SELECT file_name, line_no, 'merchant_city', 'too_long' FROM n WHERE length(merchant_city) > 50
-UNION ALL SELECT file_name, line_no, 'merchant_state', 'too_long' FROM n WHERE length(merchant_state) > 50
-UNION ALL SELECT file_name, line_no, 'trans_errors', 'too_long' FROM n WHERE length(trans_errors) > 2000
+UNION ALL SELECT file_name, line_no, 'payment_method', 'too_long' FROM n WHERE length(rtrim(payment_method, ' ')) > 500
+UNION ALL SELECT file_name, line_no, 'trans_type', 'too_long' FROM n WHERE length(rtrim(trans_type, ' ')) > 100
+UNION ALL SELECT file_name, line_no, 'merchant_city', 'too_long' FROM n WHERE length(rtrim(merchant_city, ' ')) > 50
+UNION ALL SELECT file_name, line_no, 'merchant_state', 'too_long' FROM n WHERE length(rtrim(merchant_state, ' ')) > 50
+UNION ALL SELECT file_name, line_no, 'trans_errors', 'too_long' FROM n WHERE length(rtrim(trans_errors, ' ')) > 2000
 UNION ALL SELECT file_name, line_no, 'merchant_id', 'out_of_range' FROM n WHERE merchant_oor
 UNION ALL SELECT n.file_name, n.line_no, 'trans_id', 'duplicate_key'
           FROM n JOIN dup ON n.file_name = dup.file_name AND n.trans_id = dup.trans_id

@@ -12,7 +12,7 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +45,11 @@ def missing_columns(fs: FileSystem, path: str, columns: tuple[str, ...] | list[s
 
 
 def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] | list[str],
-             file_col: str = "file_name") -> DataFrame:
-    """Read CSV files with a header, returning ``columns`` as strings plus the file's base name."""
+             file_col: str = "file_name", line_col: str | None = None) -> DataFrame:
+    """Read CSV files with a header, returning ``columns`` as strings plus the file's base name.
+
+    ``line_col`` adds the number of each data line within its file, from 1. That sorts the rows of a file in one task.
+    """
     fs = FileSystem(spark, paths[0]) if paths else None
     by_header: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
@@ -57,20 +60,20 @@ def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] | l
         by_header.setdefault(header, []).append(path)
     # Spark gives file names as in a URL.
     plain_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    # Where the part of a file begins that a task reads, and the order of rows within it.
+    order = [] if line_col is None else [F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row")]
     out = None
     for header, group in by_header.items():
         schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
         part = (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
                 .schema(schema).csv(group)
                 .select(*[F.col(f"`{c}`") for c in columns],
-                        plain_name.alias(file_col)))
+                        plain_name.alias(file_col), *order))
         out = part if out is None else out.unionByName(part)
+    if line_col and out is not None:
+        line = F.row_number().over(Window.partitionBy(file_col).orderBy("_block", "_row"))
+        out = out.withColumn(line_col, line).drop("_block", "_row")
     if out is None:
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in [*columns, file_col]])
         out = spark.createDataFrame([], schema)
     return out
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write text columns as CSV with a header, keeping spaces and empty strings."""
-    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)

@@ -23,11 +23,6 @@ def file_pattern(feed: str) -> str:
     return rf"^{feed}.+\.csv$"
 
 
-def glob_pattern(feed: str) -> str:
-    """The same rule as a file-name glob, for file-stream sources."""
-    return f"{feed}?*.csv"
-
-
 def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 

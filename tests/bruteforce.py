@@ -53,7 +53,7 @@ def replay(tables_dir, feed: str) -> pd.DataFrame:
         d = d[d[key].isna() | ~d[key].isin(stored)]
         bad = d[required].isna().any(axis=1) | d["_oor"]
         for c, n in limits.items():
-            bad |= d[c].fillna("").astype(str).str.len() > n
+            bad |= d[c].fillna("").astype(str).str.rstrip(" " if feed == "transactions" else "").str.len() > n
         keyed = d[key].notna()
         bad |= keyed & d[key].duplicated(keep=False)
         if bad.any():

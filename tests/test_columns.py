@@ -81,17 +81,24 @@ def test_session_time_zone_does_not_shift_dates(spark):
 
 def test_checks_name_columns_and_rules(spark):
     from cardledger.feeds import TRANSACTIONS, clean
-    from cardledger.operators.checks import check_column_types, check_not_null, check_primary_key
+    from cardledger.operators.checks import violations
     # Raw rows made up for the test.
     raw = spark.createDataFrame(
-        [(1, None, 3_000_000_000, "x" * 51, "$1.00"), (1, "2015-01-01 00:00:00", 5, "ok", "n/a")],
-        "id bigint, date string, merchant_id bigint, merchant_city string, amount string")
+        [(1, 1, None, 3_000_000_000, "x" * 51, "$1.00"), (2, 1, "2015-01-01 00:00:00", 5, "x" * 50 + "   ", "n/a"),
+         (3, None, "2015-01-01 00:00:00", 5, " " * 51, "$1"), (4, None, "2015-01-01 00:00:00", 5, " " * 50 + "x", "$1")],
+        "line_no int, id bigint, date string, merchant_id bigint, merchant_city string, amount string")
     raw = raw.selectExpr("*", "1 AS client_id", "2 AS card_id", "'Chip Read' AS use_chip",
                          "CAST(NULL AS STRING) AS merchant_state", "'501.0' AS zip", "5411 AS mcc",
                          "CAST(NULL AS STRING) AS errors")
-    cleaned = clean(TRANSACTIONS, raw, keep=())
-    types = {(r.column_name, r.rule) for r in check_column_types(TRANSACTIONS, cleaned).collect()}
-    assert types == {("merchant_city", "too_long"), ("merchant_id", "out_of_range")}
-    nulls = {r.column_name for r in check_not_null(TRANSACTIONS, cleaned).collect()}
-    assert nulls == {"trans_date", "merchant_id", "trans_amount"}
-    assert [(r.trans_id, r["count"]) for r in check_primary_key(cleaned, "trans_id").collect()] == [(1, 2)]
+    cleaned = clean(TRANSACTIONS, raw)
+    found = {tuple(row) for row in violations(TRANSACTIONS, cleaned, by=()).collect()}
+    assert found == {
+        (1, "trans_date", "not_null"), (1, "merchant_id", "not_null"), (1, "merchant_id", "out_of_range"),
+        (1, "merchant_city", "too_long"), (1, "trans_id", "duplicate_key"), (2, "trans_amount", "not_null"),
+        (2, "trans_id", "duplicate_key"), (3, "trans_id", "not_null"), (4, "trans_id", "not_null"),
+        (4, "merchant_city", "too_long")}
+
+
+def test_incomplete_times_and_zones_are_invalid(spark, ansi):
+    texts = ["2015", "2015-01-02", "2015-01-02 03:04:05+05:00", "2015-01-02T03:04", " 2015-01-02 03:04:05", "2015-02-30 00:00:00"]
+    assert _eval(spark, C.text_to_timestamp, texts) == [None, None, None, dt.datetime(2015, 1, 2, 3, 4), None, None]

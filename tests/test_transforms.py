@@ -1,38 +1,17 @@
 """The small table operators on rows made up for the test."""
 
-import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from cardledger.feeds import MCC
 from cardledger.operators import transforms as T
 
 
-def test_projection_operators(spark):
-    df = spark.createDataFrame([("5411", "Grocery", "x")], "entry_key string, entry_value string, extra string")
-    renamed = T.rename_columns(df, {"entry_key": "mcc_code", "entry_value": "mcc_desc"})
-    derived = T.derive_columns(renamed, {"mcc_code": F.col("mcc_code").cast("int")})
-    conformed = T.conform(T.drop_columns(derived, "extra"), MCC)
-    assert conformed.columns == ["mcc_code", "mcc_desc"]
-    assert conformed.first().mcc_code == 5411
-    with pytest.raises(AnalysisException):
-        T.conform(df.drop("entry_key"), MCC).collect()
-
-
 def test_period_operators(spark):
     df = spark.createDataFrame([("2010-1",), ("2010-1",), ("2010-10",), (None,)], "period string")
     counts = {r.period: r.row_count for r in T.period_counts(df, "period").collect()}
     assert counts == {"2010-1": 2, "2010-10": 1, None: 1}
-    assert T.distinct_periods(df, "period").count() == 3
-    assert T.filter_period(df, "period", "2010-1").count() == 2
 
 
-def test_counts_and_preview(spark):
+def test_new_rows_and_preview(spark):
     batch = spark.createDataFrame([(3,), (1,), (2,), (None,)], "trans_id bigint")
     history = spark.createDataFrame([(1,), (1,)], "trans_id bigint")
-    counts = dict((r.metric, r.value) for r in T.load_counts(batch, history).collect())
-    assert counts == {"keys_read": 2, "rows_to_write": 4}
-    assert [r.trans_id for r in T.loaded_keys(history, "trans_id").collect()] == [1]
     assert [r.trans_id for r in T.preview_table(batch, 2, "trans_id").collect()] == [1, 2]
     new = sorted((r.trans_id for r in T.new_rows(batch, history, "trans_id").collect()),
                  key=lambda v: (v is None, v))
