@@ -4,13 +4,15 @@ Columns bind by header name, not position: files may order their columns
 differently or carry extra ones, which are dropped; a missing column is an
 error. Every value is read as text, an empty field as NULL, and nothing is
 trimmed. Files that share a header order are read together in one
-distributed scan; only each file's header line is read on the driver.
+distributed scan, after one job that finds the header of every file.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ CSV_OPTIONS = {
 }
 
 
+# Up to so many files are opened on the driver to read their headers.
+OPENED_DIRECTLY = 4
+
+
 class MissingColumnError(ValueError):
     """A landing file lacks a column its feed needs."""
 
@@ -38,24 +44,44 @@ def parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line))) if line else []
 
 
-def missing_columns(fs: FileSystem, path: str, columns: tuple[str, ...] | list[str]) -> list[str]:
-    """The needed columns that a file's header lacks."""
-    header = parse_header(fs.first_line(path))
+def _plain(path: str) -> str:
+    """A path without scheme and host."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
+
+
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The column names of each file.
+
+    Executors find them in one job, which reads the files' text without parsing it. For a few files, as a stream
+    takes them, opening each is quicker than a job.
+    """
+    if len(paths) <= OPENED_DIRECTLY:
+        return {path: parse_header(FileSystem(spark, path).first_line(path)) for path in paths}
+    lines = (spark.read.text(paths).where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("row"))
+             .groupBy("path").agg(F.min_by("value", "row").alias("line")))
+    found = {unquote(_plain(row["path"])): row["line"] for row in lines.collect()}
+    return {path: parse_header(found.get(_plain(path), "")) for path in paths}
+
+
+def missing_columns(header: list[str], columns: tuple[str, ...] | list[str]) -> list[str]:
+    """The needed columns that a header lacks."""
     return [c for c in columns if c not in header]
 
 
 def scan_csv(spark: SparkSession, paths: list[str], columns: tuple[str, ...] | list[str],
-             file_col: str = "file_name", line_col: str | None = None) -> DataFrame:
+             file_col: str = "file_name", line_col: str | None = None,
+             headers: dict[str, list[str]] | None = None) -> DataFrame:
     """Read CSV files with a header, returning ``columns`` as strings plus the file's base name.
 
     ``line_col`` adds the number of each data line within its file, from 1. That sorts the rows of a file in one task.
+    ``headers`` saves finding the files' headers again.
     """
-    fs = FileSystem(spark, paths[0]) if paths else None
+    headers = file_headers(spark, paths) if headers is None else headers
     by_header: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        header = tuple(parse_header(fs.first_line(path)))
-        missing = [c for c in columns if c not in header]
-        if missing:
+        header = tuple(headers[path])
+        if missing := missing_columns(headers[path], columns):
             raise MissingColumnError(f"{path} lacks columns {missing}")
         by_header.setdefault(header, []).append(path)
     # Spark gives file names as in a URL.

@@ -56,10 +56,20 @@ class ParquetWarehouse:
         """Store the rows of one load in a partition of their own, instead of what an earlier try left there."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
 
+    def write_batches(self, df: DataFrame, table: str, batch_col: str) -> None:
+        """Store the rows of several loads at once, each in the partition that ``batch_col`` names."""
+        (df.withColumn(BATCH_COLUMN, F.col(batch_col)).repartition(BATCH_COLUMN).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(self.path(table)))
+
     def read_batch(self, table: str, batch: str) -> DataFrame:
         """The rows of one load."""
         return self.spark.read.parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
 
+    def read_by_file(self, table: str, schema: T.StructType) -> DataFrame:
+        """The rows of all loads of a table that may have none yet."""
+        self.fs.mkdirs(self.path(table))
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
     def read_without(self, table: str, batch: str, schema: T.StructType) -> DataFrame:
         """The table's rows, except those of one load."""
         whole = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
