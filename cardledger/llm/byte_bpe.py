@@ -25,6 +25,10 @@ PART_CHARS = 1 << 16
 # where ASCII letters or digits meet another kind of ASCII character.
 SAFE_END = re.compile(r"\S(?=[ \t\r\n])|[A-Za-z](?=[!-@\[-`{-~])|[0-9](?=[!-/:-~])")
 
+# White space as the split pattern knows it. A run of it is one match, but for a last character that text follows.
+# The pattern matcher fails on very long runs, so these go to the encoder directly.
+LONG_BLANK = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
 
 @lru_cache(maxsize=4)
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
@@ -46,7 +50,14 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 def encode(encoding: tiktoken.Encoding, text: str, size: int = PART_CHARS) -> np.ndarray:
     """Token ids of a whole text, as little-endian unsigned 32-bit integers."""
-    return np.concatenate([np.array(encoding.encode_ordinary(part), "<u4") for part in parts(text, size)])
+    ids, begin = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() if blank.end() == len(text) else blank.end() - 1
+        ids.extend(encoding.encode_ordinary(part) for part in parts(text[begin:blank.start()], size))
+        ids.append(encoding._encode_single_piece(text[blank.start():end]))
+        begin = end
+    ids.extend(encoding.encode_ordinary(part) for part in parts(text[begin:], size))
+    return np.concatenate([np.array(part, "<u4") for part in ids])
 
 
 def encode_texts(df: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

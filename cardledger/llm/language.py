@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.tokens import byte_table, map_texts, split_words
 from cardledger.session import stage
 
-# The words are learned from at most so many documents, chosen by a hash of their ids, and so many are kept.
+# The words are learned from at most so many documents, chosen by a hash of their ids, and so many are kept for each language.
 TRAINING_DOCUMENTS = 5_000
 MOST_WORDS = 3_000
 
@@ -59,9 +59,10 @@ def fit(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col:
     counts = stage(words.groupBy("lang", "word").agg(F.count("*").alias("n")), "words")
     totals = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals) or ["und"]
-    top = counts.groupBy("word").agg(
-        F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).orderBy(
-        F.desc("all"), "word").limit(MOST_WORDS).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = counts.withColumn("place", place).groupBy("word").agg(
+        F.min("place").alias("place"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")).where(
+        F.col("place") <= MOST_WORDS).collect()
     chances = np.array([[np.log((row["by"].get(lang, 0) + 0.5) / (totals[lang] + 1)) for lang in languages]
                         for row in top]).reshape(len(top), len(languages))
     return WordModel(languages, [row["word"] for row in top], chances)

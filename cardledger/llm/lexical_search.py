@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.tokens import LOWER, byte_table, map_texts
+from cardledger.llm.tokens import LOWER, byte_table, map_texts, ranges
 from cardledger.session import stage
 
 # A term is a run of ASCII letters, digits and characters beyond ASCII. All else turns into a space.
@@ -101,8 +101,7 @@ class ItemWeights:
     def scores(self, owners: np.ndarray, terms_found: np.ndarray, values: np.ndarray, documents: int) -> np.ndarray:
         """The score of every document for every item, from the value of each term found in each document."""
         many = self.uses(terms_found)
-        skipped = np.concatenate([[0], np.cumsum(many)[:-1]]) if len(many) else many
-        use = np.repeat(self.starts[terms_found] - skipped, many) + np.arange(many.sum())
+        use = ranges(self.starts[terms_found], many)
         total = np.zeros(documents * self.items, np.int64)
         np.add.at(total, np.repeat(owners * self.items, many) + self.item[use], np.repeat(values, many) * self.weight[use])
         return total.reshape(documents, self.items)

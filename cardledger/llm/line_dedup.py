@@ -29,12 +29,12 @@ def _passage_key(line: Column) -> Column:
 
 
 def drop_boilerplate(df: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
-                     ratio: float = BOILERPLATE_RATIO, passage_pages: int = PASSAGE_PAGES) -> DataFrame:
+                     ratio: float = BOILERPLATE_RATIO, passage_pages: int = PASSAGE_PAGES, count_col: str = "n_dropped") -> DataFrame:
     """Drop lines found on more than ``ratio`` of their host's pages, and passages on ``passage_pages`` of all pages.
 
     The page with the smallest id keeps its copy, so no text leaves the corpus altogether. Returns the
-    columns of ``df`` and ``n_dropped``, the number of lines taken from each text. A page that repeats a
-    line counts once. Blank lines, null and empty texts stay as they are. Pages without a host form one
+    columns of ``df`` and ``count_col``, the number of lines taken from each text, which replaces a column of
+    that name. A page that repeats a line counts once. Blank lines, null and empty texts stay as they are. Pages without a host form one
     host, and pages without an id keep all lines. An empty table gives an empty result.
 
     Only hashes of lines are shuffled for counting. Counts are first summed in each task, so a line on
@@ -60,5 +60,5 @@ def drop_boilerplate(df: DataFrame, host_col: str = "source", id_col: str = "doc
     changed = F.col("_lines").isNotNull()
     return df.join(dropped, df[id_col] == dropped["_id"], "left").select(
         *(F.when(changed, F.array_join(kept, "\n")).otherwise(F.col(text_col)).alias(c) if c == text_col else df[c]
-          for c in df.columns),
-        F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("bigint").alias("n_dropped"))
+          for c in df.columns if c.lower() != count_col.lower()),
+        F.when(changed, F.size(lines) - F.size(kept)).otherwise(0).cast("bigint").alias(count_col))

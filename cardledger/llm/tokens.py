@@ -35,6 +35,14 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a column of texts, and where each text begins; null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -106,6 +114,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(total)
 
 
+def ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    skipped = np.cumsum(lengths) - lengths
+    return np.repeat(begins - skipped, lengths) + np.arange(lengths.sum())
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -16,10 +16,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.llm.tokens import map_texts, mixed, raw_bytes, split_words
+from cardledger.llm.tokens import map_texts, mixed, ranges, raw_bytes, split_words
 from cardledger.session import stage
 
 # Letters that other characters stand for.
@@ -43,13 +44,15 @@ LETTERS = 28
 
 # The classifier is fitted on at most so many labelled documents, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 20_000
-# Evidence (log-likelihood ratio) from which a word or stem counts as a mark, and how many marks are kept.
+# Evidence (log-likelihood ratio) from which a word or stem counts as a mark. It takes several labelled documents,
+# whose number thereby bounds that of the marks.
 LEAST_EVIDENCE = 30.0
 # A mark has to be so much likelier in toxic texts (logarithm of the ratio).
 LEAST_WEIGHT = 3.0
-MOST_MARKS = 5_000
-# Lengths of stems in bytes; the last one stands for whole words, also for those too short for a stem.
-STEMS = (4, 5, 6, 24)
+# Lengths of stems in bytes. In words of more than LONG_WORD bytes that are nearly all letters, stems of
+# LEAST_INNER_STEM bytes or more may begin anywhere.
+STEMS = (4, 5, 6)
+LONG_WORD, LETTER_SHARE, LEAST_INNER_STEM = 24, 0.9, 5
 
 
 def letter_model(df: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -75,7 +78,8 @@ def letter_model(df: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def restore(word: str, model: list, split: bool = False) -> str:
     """The likeliest spelling behind a disguised word in lower case; with ``split`` it may be several words."""
-    paths = {(0, 0): (0.0, "")}
+    # A path is its cost, and its last letter linked to the ones before.
+    paths = {(0, 0): (0.0, None)}
     for char, run in groupby(word):
         length = len(list(run))
         for place in range(length):
@@ -90,8 +94,8 @@ def restore(word: str, model: list, split: bool = False) -> str:
                 for (first, second), (cost, text) in list(paths.items()):
                     total = cost - model[first][second][0]
                     if second and total < paths.get((second, 0), (math.inf,))[0]:
-                        paths[second, 0] = total, text + " "
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+                        paths[second, 0] = total, (text, " ")
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (first, second), (cost, text) in paths.items():
                 for letter, extra in choices:
                     if letter:
@@ -100,9 +104,15 @@ def restore(word: str, model: list, split: bool = False) -> str:
                     else:
                         key, total = (first, second), cost + extra
                     if key not in after or total < after[key][0]:
-                        after[key] = total, text + letter
+                        after[key] = total, (text, letter) if letter else text
             paths = after
-    return min((cost - model[first][second][0], text) for (first, second), (cost, text) in paths.items())[1]
+    text = min((cost - model[first][second][0], number, text)
+               for number, ((first, second), (cost, text)) in enumerate(paths.items()))[2]
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def words_set_apart(letters: str, model: list) -> list[str]:
@@ -118,11 +128,16 @@ def words_set_apart(letters: str, model: list) -> list[str]:
 
 @dataclass(frozen=True)
 class Restored:
-    """The restored words of a batch: word i belongs to text ``owners[i]`` and is ``vocabulary[codes[i]]``."""
+    """The restored words of a batch: word i belongs to text ``owners[i]`` and is ``vocabulary[codes[i]]``.
+
+    ``glued`` are the places of long words that may hold others. Encoded data also comes in long runs, but with many
+    digits and signs among the letters, so it is not among them.
+    """
 
     codes: np.ndarray
     owners: np.ndarray
     vocabulary: pa.Array
+    glued: np.ndarray
 
 
 def restored_words(texts: pa.Array, model: list) -> Restored:
@@ -137,6 +152,9 @@ def restored_words(texts: pa.Array, model: list) -> Restored:
         word = word.lstrip(EDGES.replace("$", "").replace("!", "")) if re.match(r"[$!]\w", word) else word.lstrip(EDGES)
         if any("a" <= char <= "z" for char in word):
             result[code] = restore(word, model)
+    long = pc.indices_nonzero(pc.greater(pc.binary_length(bare), LONG_WORD))
+    letters = pc.count_substring_regex(bare.take(long), r"\pL").to_numpy()
+    glued = long.to_numpy()[letters >= LETTER_SHARE * pc.utf8_length(bare.take(long)).to_numpy()].astype(np.int64)
     owners = words.owners()
     single = pc.and_(pc.equal(pc.utf8_length(bare), 1), pc.match_substring_regex(bare, r"^[a-z0-9@]$"))
     apart = single.to_numpy(zero_copy_only=False)[words.codes]
@@ -149,23 +167,48 @@ def restored_words(texts: pa.Array, model: list) -> Restored:
             of.extend([owners[begin]] * len(spelt))
     return Restored(np.concatenate([words.codes, len(result) + np.arange(len(joined))]).astype(np.int64),
                     np.concatenate([owners, np.array(of, np.int64)]),
-                    pa.array([word.encode() for word in [*result, *joined]], pa.binary()))
+                    pa.array([word.encode() for word in [*result, *joined]], pa.binary()), glued)
+
+
+@dataclass(frozen=True)
+class Marks:
+    """Hashes by which words are known: word i of a vocabulary has ``values[starts[i]:starts[i + 1]]``."""
+
+    values: np.ndarray
+    starts: np.ndarray
+
+    def of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The marks of a series of words, and to which place in the series each belongs."""
+        many = self.starts[codes + 1] - self.starts[codes]
+        return self.values[ranges(self.starts[codes], many)], np.repeat(np.arange(len(codes)), many)
 
 
-def word_marks(vocabulary: pa.Array) -> np.ndarray:
-    """For each word the hashes of its stems and of the word itself; 0 for a stem that it is too short for."""
+def word_marks(vocabulary: pa.Array, glued: np.ndarray) -> Marks:
+    """Each whole word and its stems; in ``glued`` words stems may begin at every letter."""
     data, bounds = raw_bytes(vocabulary)
-    data = np.append(data, np.zeros(STEMS[-1], np.uint8))
-    lengths = np.diff(bounds)
-    own = data[bounds[:-1, None] + np.arange(STEMS[-1])] * (np.arange(STEMS[-1]) < lengths[:, None])
-    marks = np.zeros((len(lengths), len(STEMS)), np.uint64)
-    for column, size in enumerate(STEMS):
-        part = np.ascontiguousarray(own * (np.arange(STEMS[-1]) < size)).astype(np.uint8).view(np.uint64)
-        total = np.full(len(lengths), size, np.uint64)
-        for piece in part.T:
-            total = mixed(total * np.uint64(31) + piece)
-        marks[:, column] = np.where(lengths >= (size if size < STEMS[-1] else 1), total, 0)
-    return marks
+    words, lengths = vocabulary.to_pylist(), np.diff(bounds)
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    glued = glued[lengths[glued] > 0]
+    inner = ranges(bounds[glued] + 1, lengths[glued] - 1)
+    inner_word = np.repeat(glued, lengths[glued] - 1)
+    # Within a letter of several bytes no stem begins.
+    begins = (data[inner] & 0xC0) != 0x80
+    inner, inner_word = inner[begins], inner_word[begins]
+    values, owners = [whole], [np.arange(len(words))]
+    for size in STEMS:
+        place, word = bounds[:-1], np.arange(len(words))
+        if size >= LEAST_INNER_STEM:
+            place, word = np.concatenate([place, inner]), np.concatenate([word, inner_word])
+        fits = place + size <= bounds[word + 1]
+        place, word = place[fits], word[fits]
+        stem = np.full(len(place), size, np.uint64)
+        for step in range(size):
+            stem = stem << np.uint64(8) | data[place + step]
+        values.append(mixed(stem))
+        owners.append(word)
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return Marks(np.concatenate(values)[order], np.searchsorted(owner[order], np.arange(len(words) + 1)))
 
 
 @dataclass(frozen=True)
@@ -212,9 +255,8 @@ def fit(documents: DataFrame, labelled: DataFrame, text_col: str = "text", id_co
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             words = restored_words(batch.column(0), model)
             label = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            marks = word_marks(words.vocabulary)[words.codes].ravel()
-            owners = np.repeat(words.owners, len(STEMS))
-            owners, marks = owners[marks != 0], marks[marks != 0]
+            marks, place = word_marks(words.vocabulary, words.glued).of(words.codes)
+            owners = words.owners[place]
             _, first = np.unique(mixed(marks + mixed(owners.astype(np.uint64) + np.uint64(1))), return_index=True)
             values, inverse = np.unique(marks[first], return_inverse=True)
             toxic = np.bincount(inverse, weights=label[owners[first]], minlength=len(values)).astype(np.int64)
@@ -237,8 +279,7 @@ def fit(documents: DataFrame, labelled: DataFrame, text_col: str = "text", id_co
                     + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (seen * (1 - share)))).otherwise(0))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     best = counts.where("mark <> 0").select("mark", evidence.alias("evidence"), weight.alias("weight")).where(
-        (F.col("evidence") >= LEAST_EVIDENCE) & (F.col("weight") > LEAST_WEIGHT)).orderBy(F.desc("evidence"), "mark").limit(
-        MOST_MARKS).collect()
+        (F.col("evidence") >= LEAST_EVIDENCE) & (F.col("weight") > LEAST_WEIGHT)).collect()
     marks = np.array([row["mark"] for row in best], np.int64).view(np.uint64)
     order = np.argsort(marks)
     found = ToxicityModel(letters, marks[order], np.array([row["weight"] for row in best])[order])
@@ -256,9 +297,11 @@ def summed_weights(df: DataFrame, model: ToxicityModel, text_col: str = "text")
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             words = restored_words(batch.column(place_of_text), table)
-            own = word_marks(words.vocabulary)
+            own, word = word_marks(words.vocabulary, words.glued).of(np.arange(len(words.vocabulary)))
             place = np.searchsorted(marks, own)
-            weight = np.where(marks[place] == own, weights[place], 0).max(axis=1, initial=0)
+            known = marks[place] == own
+            weight = np.zeros(len(words.vocabulary))
+            np.maximum.at(weight, word[known], weights[place[known]])
             hits = np.flatnonzero(weight[words.codes] > 0)
             pairs = np.unique(np.stack([words.owners[hits], words.codes[hits]]), axis=1)
             total = np.bincount(pairs[0], weights=weight[pairs[1]], minlength=batch.num_rows)
@@ -271,11 +314,11 @@ def summed_weights(df: DataFrame, model: ToxicityModel, text_col: str = "text")
         text_col, F.col(text_col).cast("string"))
 
 
-def with_scores(df: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+def with_scores(df: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``df`` with ``score``, the probability from 0 to 1 that each whole text is toxic.
 
     A null or empty text scores as one without marks. Repeated rows score alike, and an empty table
-    gives an empty result. A column that is already called ``score`` is replaced.
+    gives an empty result. ``score_col`` names the new column; it replaces one of that name.
     """
     odds = F.exp(-(F.lit(model.intercept) + F.lit(model.slope) * F.col("_evidence")))
-    return summed_weights(df.drop("score"), model, text_col).withColumn("score", 1 / (1 + odds)).drop("_evidence")
+    return summed_weights(df.drop(score_col), model, text_col).withColumn(score_col, 1 / (1 + odds)).drop("_evidence")

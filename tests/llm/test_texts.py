@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -194,3 +195,46 @@ def test_page_language_from_words_markup_and_host(spark):
     untaught = language.identify(spark.createDataFrame(pages, "page_id long, url string, html string"),
                                  language.fit(docs.where("false")))
     assert {(r.lang, r.probability) for r in untaught.collect()} == {("und", 1.0)}
+
+
+def test_insults_inside_long_words_are_found(spark):
+    # Made-up texts. The insults stand behind 24 bytes and more of text without spaces, some of them disguised.
+    clean = [f"this is a day with an eager reader and number {i}" for i in range(60)]
+    toxic = [f"this is a day with an {('idiot', 'stupid')[i % 2]} and number {i}" for i in range(60)]
+    glued = ["youarewithoutanydoubtatrueidiotmyfriend", "youarewithoutanydoubtatruestupidmyfriend", "wearewithoutanydoubttruereadersmyfriend",
+             "youarewithoutanydoubtatrue1diotmyfriend", "youarewithoutanydoubtatrue" + "idi0t" + "myfriend" * 20_000]
+    encoded = ["".join(random.Random(1).choices("0123456789abcdefghijklmnopqrstuvwxyz+/", k=100_000)), "idiot".join("0123456789" * 10)]
+    df = frame(spark, clean + toxic + glued + encoded)
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, toxic int")
+    scores = [r.score for r in toxicity.with_scores(df, toxicity.fit(df, labels)).orderBy("doc_id").collect()]
+    assert [score > 0.5 for score in scores[120:125]] == [True, True, False, True, True]
+    assert scores[125] < 0.5
+
+
+def test_words_count_at_full_length():
+    same_start = pa.array([b"a" * 30 + b"x", b"a" * 30 + b"y"], pa.large_binary())
+    marks = toxicity.word_marks(same_start, np.zeros(0, np.int64))
+    first, second = (set(marks.of(np.array([code]))[0].tolist()) for code in (0, 1))
+    assert first - second and second - first and first & second
+
+
+def test_one_disguised_word_of_a_million_characters(spark):
+    model = np.log(np.full((28, 28, 28), 1 / 28)).tolist()
+    assert toxicity.restore("a1" * 500_000, model)[:2] in ("ai", "al")
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", " \u3000", "\t \n"])
+def test_long_white_space_is_encoded_as_the_pattern_splits_it(blank):
+    encoding = byte_bpe.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    run = (blank * 12_000)[:12_000]
+    for text in (run, f"a{run}", f"{run}b", f"a.{run}b{run}7{run}", f"a{run}\x1c"):
+        assert byte_bpe.encode(encoding, text).tolist() == encoding.encode_ordinary(text)
+    text = f"a{blank * 1_000_000}b"
+    assert encoding.decode(byte_bpe.encode(encoding, text).tolist()) == text
+
+
+def test_count_column_replaces_one_of_its_name(spark):
+    df = frame(spark, ["same line\nother"] * 3).selectExpr("*", "'x' AS source", "'mine' AS N_dropped")
+    got = line_dedup.drop_boilerplate(df)
+    assert [c.lower() for c in got.columns].count("n_dropped") == 1 and got.select("n_dropped").collect()
+    assert "N_dropped" in line_dedup.drop_boilerplate(df, count_col="gone").columns
