@@ -25,8 +25,8 @@ END_ID = 0
 # Pieces that one task packs. Each task leaves a few sequences part-filled, so tasks are large.
 PIECES_PER_TASK = 10_000
 
-# Texts tokenized at a time: the more, the fewer words are encoded again.
-SLICE_BYTES = 12 << 20
+# Texts tokenized at a time: the more, the fewer words are encoded again, but the more memory a task takes.
+SLICE_BYTES = 4 << 20
 
 LETTERS = byte_table(range(ord("a"), ord("z") + 1))
 SYMBOLS = byte_table(b for b in range(0x21, 0x7F) if not chr(b).isalpha() and chr(b) != "'")

@@ -149,5 +149,7 @@ def map_texts(df: DataFrame, text: str, schema: str,
         for batch in batches:
             for part in slices(batch, text, slice_bytes):
                 yield work(part)
+        # The worker may serve other tasks later; what this one needed is free for them.
+        pa.default_memory_pool().release_unused()
 
     return df.withColumn(text, F.col(text).cast("binary")).mapInArrow(run, schema)
