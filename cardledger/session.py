@@ -85,16 +85,16 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, folder).delete(folder)
 
 
-def stage(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str = "snappy", keep: bool = False) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
     Used where a plan is consumed by several jobs: the written table cuts the
     lineage and survives the loss of executors. For tables of long texts, "zstd"
-    takes less room.
+    takes less room. ``keep`` spares the table from an open ``temporary_stages`` block.
     """
     spark = df.sparkSession
     folder = f"{checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
-    if _open_blocks:
+    if _open_blocks and not keep:
         _open_blocks[-1].append(folder)
     df.write.mode("errorifexists").parquet(f"{folder}/{name}", compression=compression)
     return spark.read.parquet(f"{folder}/{name}")
