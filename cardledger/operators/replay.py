@@ -33,6 +33,7 @@ one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -41,7 +42,7 @@ from pyspark.sql import functions as F
 
 from cardledger.feeds import FeedSpec
 from cardledger.operators.checks import row_is_bad
-from cardledger.operators.transforms import dedupe_rows
+from cardledger.operators.transforms import dedupe_rows, new_rows
 from cardledger.session import broadcast_if_small, stage
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
@@ -112,9 +113,10 @@ class InsertOnlyReplay:
 
 
 def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
-                       loaded: DataFrame | None) -> InsertOnlyReplay:
+                       loaded: DataFrame | Callable[[DataFrame], DataFrame] | None) -> InsertOnlyReplay:
     """Replay insert-only files against a table that starts with ``loaded`` keys.
 
+    ``loaded`` may be a function that gives those keys for a table that holds the files' own.
     ``cleaned`` holds cleaned rows with file_name, line_no and the range mask;
     ``files`` gives file_name and load_order of the files taken (rows of other
     files are ignored).
@@ -126,6 +128,8 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
     null_groups = groups.filter(F.col(key).isNull()).select("load_order", "n")
     null_files = null_groups.select("load_order").distinct()
     live = groups.filter(F.col(key).isNotNull())
+    if callable(loaded):
+        loaded = loaded(live)
     if loaded is not None:
         live = live.join(loaded.select(F.col(key)), key, "left_anti")
     live = stage(live, f"{feed.name}_live_groups")
@@ -153,6 +157,20 @@ def replay_insert_only(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
     return InsertOnlyReplay(feed, distinct, live, null_groups, status, files)
 
 
+def single_file_rows(feed: FeedSpec, cleaned: DataFrame, files: DataFrame,
+                     loaded: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The rows that one insert-only file adds to a table, or None if it is rejected.
+
+    Equals a replay of that file alone. With no order of files to settle, it takes a few small jobs only.
+    """
+    distinct = file_distinct_rows(feed, cleaned, files)
+    known = loaded(distinct)
+    broken = key_groups(feed, distinct).filter(F.col(feed.key).isNull() | (F.col("n") > 1) | F.col("has_bad_row"))
+    if not new_rows(broken, known, feed.key).isEmpty():
+        return None
+    return new_rows(distinct, known, feed.key).select(*feed.names, "file_name")
+
+
 def _small(df: DataFrame) -> DataFrame:
     """Keep a small intermediate table in memory (spilling to disk) across jobs."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -13,7 +13,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,17 @@ SCHEMA_FILE = "_schema.json"
 # The partition column that names the load a row came with.
 BATCH_COLUMN = "load_batch"
 
+# The partition column that groups rows by key, so that a load reads only the stored keys near its own.
+# New keys mostly follow one another, so a load falls into few buckets.
+KEY_BUCKET = "key_bucket"
+KEYS_TOGETHER = 100_000
+KEY_BUCKETS = 1024
+
+
+def key_bucket(key: str) -> Column:
+    """The bucket of a whole-number key: a run of ``KEYS_TOGETHER`` keys shares one of ``KEY_BUCKETS`` buckets."""
+    return F.expr(f"CAST(pmod(`{key}` DIV {KEYS_TOGETHER}, {KEY_BUCKETS}) AS int)")
+
 
 class ParquetWarehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -53,28 +64,37 @@ class ParquetWarehouse:
         df.write.mode("append").parquet(self.path(table))
 
     def write_batch(self, df: DataFrame, table: str, batch: str) -> None:
-        """Store the rows of one load in a partition of their own, instead of what an earlier try left there."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
+        """Store the rows of one load in a partition of their own, instead of what an earlier try left there.
+
+        Rows with a ``KEY_BUCKET`` column are partitioned by it, too; a large bucket is written by several tasks.
+        """
+        writer = df.write
+        if KEY_BUCKET in df.columns:
+            writer = df.hint("rebalance", F.col(KEY_BUCKET)).write.partitionBy(KEY_BUCKET)
+        writer.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
 
     def write_batches(self, df: DataFrame, table: str, batch_col: str) -> None:
         """Store the rows of several loads at once, each in the partition that ``batch_col`` names."""
         (df.withColumn(BATCH_COLUMN, F.col(batch_col)).repartition(BATCH_COLUMN).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(self.path(table)))
 
-    def read_batch(self, table: str, batch: str) -> DataFrame:
-        """The rows of one load."""
-        return self.spark.read.parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
+    def read_batch(self, table: str, batch: str, schema: T.StructType | None = None) -> DataFrame:
+        """The rows of one load; one that may have stored no rows in its buckets needs a schema."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
 
     def read_by_file(self, table: str, schema: T.StructType) -> DataFrame:
         """The rows of all loads of a table that may have none yet."""
         self.fs.mkdirs(self.path(table))
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def read_without(self, table: str, batch: str, schema: T.StructType) -> DataFrame:
-        """The table's rows, except those of one load."""
-        whole = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
+    def read_buckets(self, table: str, buckets: list[int], without: str, schema: T.StructType) -> DataFrame:
+        """The table's rows in some key buckets, except those of the load ``without``. No other folder is read."""
+        whole = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType()),
+                              T.StructField(KEY_BUCKET, T.IntegerType())])
         rows = self.spark.read.schema(whole).parquet(self.path(table))
-        return rows.where(~F.col(BATCH_COLUMN).eqNullSafe(batch)).select(*schema.fieldNames())
+        return rows.where(~F.col(BATCH_COLUMN).eqNullSafe(without) & F.col(KEY_BUCKET).isin(buckets)).select(
+            *schema.fieldNames())
 
     def read(self, table: str, schema=None) -> DataFrame:
         """The table's rows; for a snapshot table, its newest committed version."""
