@@ -147,10 +147,10 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: st
     reachable over links, itself included) and ``kept`` (whether it is that id). A vector without a label,
     one that is null or zero, or one that holds null or a value that is not finite is linked with nothing.
     Vectors of different lengths are never linked. Equal vectors are compared once, as one. Ids are whole
-    numbers and unique. An empty table gives an empty result.
+    numbers, and each stands for one vector; rows that repeat one count once. An empty table gives an empty result.
     """
     vectors = stage(rotated_vectors(df, id_col, vector_col, label_col, cosine), "vectors")
-    usable = vectors.where("label IS NOT NULL AND digest IS NOT NULL")
+    usable = vectors.where("label IS NOT NULL AND digest IS NOT NULL").dropDuplicates(["id"])
     classes = stage(usable.groupBy("label", "digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes")
     placed = usable.join(classes.select("id", "copies"), "id").select(
         "id", "copies", "vector", F.concat_ws(":", F.octet_length("vector"), "label").alias("label"),

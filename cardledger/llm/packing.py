@@ -25,6 +25,9 @@ END_ID = 0
 # Pieces that one task packs. Each task leaves a few sequences part-filled, so tasks are large.
 PIECES_PER_TASK = 10_000
 
+# More tasks than this only cost scheduling: beyond it each one packs more pieces. Its open sequences stay as many.
+MOST_TASKS = 10_000
+
 # Texts tokenized at a time: the more, the fewer words are encoded again, but the more memory a task takes.
 SLICE_BYTES = 4 << 20
 
@@ -164,14 +167,14 @@ class OpenBins:
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS,
-         per_task: int = PIECES_PER_TASK, length_col: str = "length") -> DataFrame:
+         per_task: int = PIECES_PER_TASK, length_col: str = "length", most_tasks: int = MOST_TASKS) -> DataFrame:
     """Give every piece of at most ``size`` tokens a place: adds ``sequence_id`` and ``offset``.
 
     Pieces are dealt evenly to tasks that pack on their own, the longest first, so no order or
     state is shared. An empty table gives an empty table. Pieces longer than ``size`` are an error.
     """
     spread = F.xxhash64(*[F.col(c) for c in pieces.columns])
-    tasks = max(1, -(-pieces.count() // per_task))
+    tasks = min(max(1, -(-pieces.count() // per_task)), most_tasks)
     dealt = pieces.repartition(tasks, spread).sortWithinPartitions(F.desc(length_col), spread)
     place = pieces.columns.index(length_col)
 

@@ -164,6 +164,12 @@ def ablation(ledger: DataFrame, version: str) -> DataFrame:
 
 
 def judge(df: DataFrame, version: str = "v1", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The ledger with ``base_failed`` and ``kept``, the verdict of a policy version."""
+    """The ledger with ``base_failed`` and ``kept``, the verdict of a policy version.
+
+    ``only_rule`` names the rule that alone rejects a document: without it, the document would be kept.
+    """
     ledger = rule_ledger(df, id_col, text_col)
-    return ledger.select("*", breaks("base").alias("base_failed"), (~(breaks("base") | breaks(version))).alias("kept"))
+    broken = F.col("failed").bitwiseAND(F.lit(policy_mask("base") | policy_mask(version)).cast("bigint"))
+    only = F.coalesce(*(F.when(broken == 1 << rule.bit, F.lit(rule.name)) for rule in RULES))
+    return ledger.select("*", breaks("base").alias("base_failed"), (~(breaks("base") | breaks(version))).alias("kept"),
+                         only.alias("only_rule"))

@@ -86,6 +86,13 @@ def test_vector_groups_equal_all_pairs(spark, axes):
     assert {r.vec_id: r.n_links for r in found} == {i: sum(i in pair for pair in links) for i in expected}
 
 
+def test_repeated_rows_of_a_vector_count_once(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [1.0, 0.0], 0), (4, [0.0, 1.0], 0)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+        (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4)]
+
+
 def test_an_empty_table_of_vectors(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(df).count() == 0

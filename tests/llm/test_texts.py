@@ -60,6 +60,13 @@ def test_packing_places_every_token_once(spark, texts):
     assert packing.pack_documents(frame(spark, texts).where("false"), file).count() == 0
 
 
+def test_packing_tasks_are_bounded(spark):
+    pieces = spark.range(5_000).selectExpr("id", "1 + id * 7919 % 500 AS length")
+    placed = packing.pack(pieces, size=512, per_task=100, most_tasks=3).collect()
+    assert len({row.sequence_id >> 40 for row in placed}) == 3
+    assert len({row.sequence_id for row in placed}) <= 1.01 * sum(row.length for row in placed) / 512 + 3
+
+
 def test_open_bins_close_the_fullest_first():
     bins = packing.OpenBins(10, 2)
     assert [bins.place(n) for n in (4, 7, 9)] == [(0, 0), (1, 0), (2, 0)]
@@ -79,8 +86,9 @@ def test_quality_measures_and_policies(spark, texts):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
             len(repeated))
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
-        assert not (row.base_failed and row.kept)
+        assert not (row.base_failed and row.kept) and not (row.kept and row.only_rule)
     assert ledger[len(texts)].n_repeat_words == 16
+    assert ledger[ODD.index("don't stop, it's")].only_rule == "few_words"
     costs = {r.rule: r for r in quality.ablation(quality.rule_ledger(frame(spark, texts)), "v1").collect()}
     assert costs["few_words"].n_failing == sum(ledger[i].n_words < 20 for i in range(len(texts)))
     assert costs["few_words"].n_only <= costs["few_words"].n_failing <= costs["few_words"].n_rejected
