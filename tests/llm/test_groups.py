@@ -28,6 +28,19 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {**dict.fromkeys(range(21), 0), **dict.fromkeys(range(100, 130), 100)}
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Any broadcast of a table fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_components_send_no_table_to_the_driver(spark, no_broadcasts):
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(21)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
