@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.feeds import CARDS, MCC, TRANSACTIONS
 from cardledger.plans import exports, loads, warehouse_jobs
 from cardledger.sources.csv import MissingColumnError, scan_csv
+from cardledger.sources.files import FileSystem
 from cardledger.sources.jdbc import JdbcConnection, loaded_keys_jdbc, scan_jdbc_table
 from cardledger.sources.warehouse import ParquetWarehouse
 
@@ -140,3 +141,15 @@ def test_spread_split_keeps_every_row(spark, data_dir, scratch):
     back = scan_csv(spark, files, TRANSACTIONS.raw_columns)
     assert back.count() == raw.count()
     assert any(f.endswith("-1.csv") for f in files)
+
+
+def test_a_file_operation_takes_few_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("made up for the test\n")
+    fs = FileSystem(spark, str(tmp_path))
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **kw: sent.append(args[0]) or send(*args, **kw))
+    assert fs.exists(f"{tmp_path}/a.csv")
+    fs.rename(f"{tmp_path}/a.csv", f"{tmp_path}/b.csv")
+    assert len(sent) <= 5
+    assert fs.exists(f"{tmp_path}/b.csv") and not fs.exists(f"{tmp_path}/a.csv")
