@@ -39,25 +39,33 @@ def late_transactions(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("months_late") >= 1))
 
 
-def ignored_corrections_for(spark: SparkSession, root: str, feed: FeedSpec,
-                            stored: DataFrame) -> DataFrame:
-    """Feed rows whose key a file stored but whose cleaned content differs from it."""
+def ignored_corrections_for(spark: SparkSession, root: str, feed: FeedSpec) -> DataFrame:
+    """Feed rows whose key a file stored but whose cleaned content differs from it.
+
+    A file that stores a key holds one version of it, so only other files can differ. Those that the load took
+    need to be held against the stored rows of shared keys only.
+    """
     key = feed.key
+    replay = insert_only_replay(spark, root, feed)
+    taken = broadcast_if_small(replay.files.select("file_name"))
     cleaned = cleaned_feed(spark, root, feed).drop(RANGE_MASK).filter(F.col(key).isNotNull())
-    s = stored.select(key, F.struct(*feed.names).alias("_stored"),
-                      F.col("file_name").alias("stored_file"))
-    same = F.struct(*[F.col(c) for c in feed.names]).eqNullSafe(F.col("_stored"))
-    return (cleaned.join(s, key)
-            .filter(~same)
-            .select("file_name", "line_no", key, "stored_file"))
+
+    def differing(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        s = stored.select(key, F.struct(*feed.names).alias("_stored"), F.col("file_name").alias("stored_file"))
+        same = F.struct(*[F.col(c) for c in feed.names]).eqNullSafe(F.col("_stored"))
+        return rows.join(s, key).filter(~same).select("file_name", "line_no", key, "stored_file")
+
+    out = differing(cleaned.join(taken, "file_name", "left_semi"), replay.stored_of_shared_keys())
+    left_out = cleaned.join(taken, "file_name", "left_anti")
+    return out if left_out.isEmpty() else out.unionByName(differing(left_out, replay.stored()))
 
 
 def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return ignored_corrections_for(spark, root, TRANSACTIONS, load_transactions(spark, root))
+    return ignored_corrections_for(spark, root, TRANSACTIONS)
 
 
 def ignored_card_corrections(spark: SparkSession, root: str) -> DataFrame:
-    return ignored_corrections_for(spark, root, CARDS, load_cards(spark, root))
+    return ignored_corrections_for(spark, root, CARDS)
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
