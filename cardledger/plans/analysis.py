@@ -117,6 +117,12 @@ def card_use_before(transactions: DataFrame) -> DataFrame:
     rows = rows.withColumn("day", F.floor(F.col("at") / DAY_MICROS))
     copied = rows.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
         "day", F.when(F.col("own"), F.col("day")).otherwise(F.col("day") + 1))
+    # A row without an id marks the time of a card's first use at a merchant. It lies with the rows of that day.
+    first = rows.groupBy("card_id", "merchant_id").agg(F.min("at").alias("at")).select(
+        "*", F.floor(F.col("at") / DAY_MICROS).alias("day"), F.lit(True).alias("first"))
+    copied = copied.withColumn("first", F.lit(False)).unionByName(first, allowMissingColumns=True)
+    at_once = Window.partitionBy("card_id", "day", "merchant_id", "at")
+    copied = copied.repartition("card_id", "day").withColumn("new_merchant", F.max("first").over(at_once)).where(~F.col("first"))
     by_time = Window.partitionBy("card_id", "day").orderBy("at")
     # Running totals up to here, less those up to a day ago.
     earlier, long_ago = (by_time.rangeBetween(Window.unboundedPreceding, end) for end in (-1, -DAY_MICROS - 1))
@@ -126,12 +132,9 @@ def card_use_before(transactions: DataFrame) -> DataFrame:
         within(F.sum("spent")).cast("double").alias("prior_24h_spend"), F.max("at").over(earlier).alias("previous")).where("own")
     days = rows.groupBy("card_id", "day").agg(F.max("at").alias("last")).select(
         "card_id", "day", F.lag("last").over(Window.partitionBy("card_id").orderBy("day")).alias("day_before"))
-    first = rows.groupBy("card_id", "merchant_id").agg(F.min("at").alias("first")).withColumn(
-        "day", F.floor(F.col("first") / DAY_MICROS))
     since = (F.col("at") - F.coalesce("previous", "day_before")) / 1_000_000
-    return (near.join(days, ["card_id", "day"]).join(first, ["card_id", "merchant_id", "day"], "left")
-            .select("trans_id", "prior_24h_count", "prior_24h_spend", since.cast("double").alias("seconds_since_previous"),
-                    F.coalesce(F.col("at") == F.col("first"), F.lit(False)).alias("new_merchant")))
+    return near.join(days, ["card_id", "day"]).select(
+        "trans_id", "prior_24h_count", "prior_24h_spend", since.cast("double").alias("seconds_since_previous"), "new_merchant")
 
 
 def card_risk_features(spark: SparkSession, root: str) -> DataFrame:
