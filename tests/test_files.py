@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardledger.feeds import CARDS, MCC, TRANSACTIONS
 from cardledger.plans import exports, loads, warehouse_jobs
 from cardledger.sources.csv import MissingColumnError, scan_csv
-from cardledger.sources.files import FileSystem
+from cardledger.sources.files import LISTING_TASKS, FileSystem, for_each
 from cardledger.sources.jdbc import JdbcConnection, loaded_keys_jdbc, scan_jdbc_table
 from cardledger.sources.warehouse import ParquetWarehouse
 
@@ -153,3 +153,30 @@ def test_a_file_operation_takes_few_calls_to_the_jvm(spark, tmp_path, monkeypatc
     fs.rename(f"{tmp_path}/a.csv", f"{tmp_path}/b.csv")
     assert len(sent) <= 5
     assert fs.exists(f"{tmp_path}/b.csv") and not fs.exists(f"{tmp_path}/a.csv")
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    sc = spark.sparkContext
+    most = 2 * sc.defaultParallelism
+    paths = [f"{scratch}/{i}.csv" for i in range(most + 40)]
+    for path in paths:
+        _write(path, "id\n1\n")  # made up for the test
+    setting = spark.conf.get(LISTING_TASKS)
+    sc.setJobGroup(scratch, "listing")
+    try:
+        rows = scan_csv(spark, paths, ["id"], headers={path: ["id"] for path in paths})
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(scratch) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= most
+    assert spark.conf.get(LISTING_TASKS) == setting
+    assert rows.count() == len(paths)
+
+
+def test_an_error_in_one_of_many_file_operations_is_raised(spark, scratch):
+    fs = FileSystem(spark, scratch)
+    _write(f"{scratch}/a", "")
+    with pytest.raises(Exception):
+        for_each(fs.rename, [(f"{scratch}/a", f"{scratch}/b"), (f"{scratch}/missing", f"{scratch}/c")])
+    assert os.path.exists(f"{scratch}/b")
